@@ -183,3 +183,11 @@ def purchase_clean(spark: SparkSession, root: str, snapshot: str | None = None)
     for name, obs in {**observations, "purchase_clean": silver_obs}.items():
         log.info("%s: %s rows", name, obs.get.get("rows"))
     return read_snapshot(spark, target)
+
+
+def silver_sql_over(purchase_src: str, item_src: str, extra_src: str) -> str:
+    """DuckDB SQL of the silver table over three given log queries."""
+    p = latest_sql(purchase_src, "purchase_id, purchase_partition", PURCHASE_ORDER_SQL)
+    i = latest_sql(item_src, "prod_item_id, prod_item_partition", ITEM_ORDER_SQL)
+    x = latest_sql(extra_src, "purchase_id, purchase_partition", EXTRA_ORDER_SQL)
+    return f"WITH p AS ({p}), i AS ({i}), x AS ({x}) {SILVER_SELECT_SQL}"
