@@ -21,10 +21,12 @@ from changelake.session import checkpoint_root
 def write_partitions(df: DataFrame, path: str, by: str = "date", mode: str = "overwrite") -> None:
     """Write one partition per value of ``by`` present in ``df``, one file per partition.
 
-    Rows are hash-partitioned on ``by`` first, so every date is written by a single task.
+    Rows are hash-partitioned on ``by`` first, so every date is written by a single task; the
+    explicit partition count keeps adaptive execution from folding a small gold table into one
+    writer that would then create every partition alone.
     """
     (
-        df.repartition(F.col(by))
+        df.repartition(_writers(df), F.col(by))
         .sortWithinPartitions(by)
         .write.mode(mode)
         .partitionBy(by)
@@ -108,7 +110,7 @@ def replace_partitions(
     wanted = _date_frame(spark, dates, by)
     rows = df.join(F.broadcast(wanted), on=by, how="left_semi").checkpoint()
     (
-        rows.repartition(F.col(by))
+        rows.repartition(_writers(rows), F.col(by))
         .sortWithinPartitions(by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -123,6 +125,10 @@ def replace_partitions(
     return rows.select(by, *[c for c in schema.fieldNames() if c != by])
 
 
+def _writers(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _date_frame(spark: SparkSession, dates, by: str) -> DataFrame:
     if isinstance(dates, DataFrame):
         return dates.select(F.col(dates.columns[0]).cast("date").alias(by)).distinct()
