@@ -1,0 +1,55 @@
+"""Streaming daily GMV: keep the gold partitions current as the change logs stream in."""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from changelake.functions.money import cents
+from changelake.plans.gold import daily_gmv
+from changelake.sources.partitions import read_partitions, replace_partitions
+from changelake.streaming.silver import refresh_silver
+
+
+def changed_dates(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Dates whose (subsidiary, gmv) rows differ between two gold tables (one row per day)."""
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.select("date", "subsidiary", cents("gmv").alias("c"))
+
+    diff = keyed(new).exceptAll(keyed(old)).unionByName(keyed(old).exceptAll(keyed(new)))
+    return diff.select("date").distinct()
+
+
+def _published(spark: SparkSession, gold: str) -> DataFrame:
+    try:
+        return read_partitions(spark, gold)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], "date date, subsidiary string, gmv double")
+        raise
+
+
+def refresh_daily_gmv(
+    spark: SparkSession,
+    landing: dict[str, str],
+    lake: str,
+    checkpoint: str,
+    start=None,
+    end=None,
+    max_files_per_trigger: int | None = 1,
+) -> DataFrame:
+    """Stream the logs into silver and, after each batch, rewrite only the gold dates that changed.
+
+    Dates whose GMV vanished are left with empty partitions, so they read as having no rows.
+    """
+    gold = f"{lake}/gold"
+
+    def update_gold(silver: DataFrame) -> None:
+        fresh = daily_gmv(silver, start, end)
+        dates = changed_dates(fresh, _published(spark, gold)).checkpoint()
+        if not dates.isEmpty():
+            replace_partitions(fresh, gold, dates)
+
+    refresh_silver(spark, landing, lake, checkpoint, max_files_per_trigger, on_publish=update_gold)
+    return _published(spark, gold)
+

@@ -1,0 +1,49 @@
+"""Incremental silver: absorb newly landed log rows, late ones included, and republish silver."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from changelake import schemas
+from changelake.plans.silver import silver_from_logs
+from changelake.sources.snapshots import read_snapshot, write_snapshot
+from changelake.streaming.sources import log_stream, run_available
+from changelake.streaming.state import merge_into_state, read_state
+
+
+def current_states(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
+    return {name: read_state(spark, f"{lake}/state/{name}", name) for name in schemas.LOGS}
+
+
+def refresh_silver(
+    spark: SparkSession,
+    landing: dict[str, str],
+    lake: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = 1,
+    on_publish: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Run each log's stream over what has landed, keeping latest-per-key state between batches.
+
+    After every batch the silver snapshot under ``lake/silver`` is rebuilt from the three states
+    and ``on_publish`` (if given) receives it. Once all landed rows are processed, silver equals
+    the batch build over the whole logs, however the rows were split into files or batches.
+    """
+    silver_path = f"{lake}/silver"
+
+    def handler(name: str):
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            merge_into_state(spark, f"{lake}/state/{name}", name, batch, batch_id)
+            silver = silver_from_logs(current_states(spark, lake))
+            write_snapshot(silver, silver_path)
+            if on_publish is not None:
+                on_publish(read_snapshot(spark, silver_path))
+
+        return on_batch
+
+    for name in schemas.LOGS:
+        stream = log_stream(spark, landing[name], name, max_files_per_trigger)
+        run_available(stream.writeStream.foreachBatch(handler(name)), f"{checkpoint}/{name}")
+    return read_snapshot(spark, silver_path)

@@ -1,0 +1,61 @@
+"""Latest-per-key state kept as versioned Parquet, one version per streaming batch.
+
+Version ``v`` of a log's state is written to the ``batch=v`` partition of its state table with
+dynamic partition overwrite, computed from the newest committed version below ``v`` plus the
+batch. A retried batch recomputes the same version from the same inputs, so it changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from changelake import schemas
+from changelake.operators.history import merge_latest
+
+VERSION = "batch"
+
+
+def _with_version(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(VERSION, LongType())])
+
+
+def latest_version(spark: SparkSession, path: str, name: str, below: int | None = None) -> int | None:
+    """The newest committed version (optionally below ``below``), or None when there is none."""
+    try:
+        versions = spark.read.schema(_with_version(schemas.LOGS[name])).parquet(path).select(VERSION)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    if below is not None:
+        versions = versions.where(F.col(VERSION) < below)
+    row = versions.agg(F.max(VERSION).alias("v")).first()
+    return None if row is None else row["v"]
+
+
+def read_state(spark: SparkSession, path: str, name: str, version: int | None = None) -> DataFrame:
+    """A version of the state (the newest by default); an empty table before the first batch."""
+    if version is None:
+        version = latest_version(spark, path, name)
+    schema = schemas.LOGS[name]
+    if version is None:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(_with_version(schema)).parquet(path)
+    return df.where(F.col(VERSION) == F.lit(version)).drop(VERSION)
+
+
+def merge_into_state(spark: SparkSession, path: str, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Write version ``batch_id``: the previous version merged with ``batch``; return it."""
+    prev = read_state(spark, path, name, latest_version(spark, path, name, below=batch_id))
+    merged = merge_latest(prev, batch.select(*schemas.LOGS[name].fieldNames()), schemas.LOG_KEYS[name])
+    (
+        merged.withColumn(VERSION, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(VERSION)
+        .parquet(path)
+    )
+    return read_state(spark, path, name, batch_id)
