@@ -58,3 +58,15 @@ def lookup_range(
         lb = df.withColumn("__bucket", F.floor(F.col(value) / width))
         out = lb.join(rb, on=[lb["__bucket"] == rb["__bucket"], cond], how="left").drop("__bucket")
     return out.drop("__lo", "__hi")
+
+
+def rejoin_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Attach per-key results back to the rows they were computed from.
+
+    Keys match NULL-safely, because a NULL key part forms its own group in the per-key
+    reduction. The key columns are taken from ``rows``.
+    """
+    renamed = per_key.select(*[F.col(k).alias(f"__key_{k}") for k in keys],
+                             *[c for c in per_key.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(renamed[f"__key_{k}"]) for k in keys])
+    return rows.join(renamed, cond, how).drop(*[f"__key_{k}" for k in keys])

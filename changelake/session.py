@@ -66,3 +66,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint under the shared checkpoint root.
+
+    Survives executor loss (unlike a local checkpoint), and later steps read the stored rows
+    instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

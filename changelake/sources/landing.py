@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.functions.dates import as_date
-from changelake.session import checkpoint_root
+from changelake.session import reliable_checkpoint
 from changelake.sources.partitions import written_dates
 
 # Files per arrival date: rows of one day are spread over this many writers by key hash, so a
@@ -31,7 +31,6 @@ def land_by_arrival_date(
     partition. Landed partitions are never rewritten.
     """
     spark = log.sparkSession
-    checkpoint_root(spark)
     present = written_dates(spark, path, by, schema)
     if landed_through is None:
         bound = present.agg(F.max(by).alias("m")).scalar()
@@ -39,7 +38,7 @@ def land_by_arrival_date(
         bound = F.lit(as_date(landed_through))
     fresh = log.where(F.col(by).isNull() | F.coalesce(F.col(by) > bound, F.lit(True)))
     # One row per landed date: bounded by the calendar, not by the data.
-    new_rows = fresh.join(F.broadcast(present), fresh[by].eqNullSafe(present[by]), "left_anti").checkpoint()
+    new_rows = reliable_checkpoint(fresh.join(F.broadcast(present), fresh[by].eqNullSafe(present[by]), "left_anti"))
     spread = F.pmod(F.xxhash64(*keys), F.lit(files_per_date))
     new_rows.repartition(F.col(by), spread).write.mode("append").partitionBy(by).parquet(path)
     return new_rows

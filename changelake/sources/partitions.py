@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from changelake.functions.dates import as_date
 from changelake.schemas import DAILY_GMV
-from changelake.session import checkpoint_root
+from changelake.session import reliable_checkpoint
 
 
 def write_partitions(df: DataFrame, path: str, by: str = "date", mode: str = "overwrite") -> None:
@@ -80,14 +80,13 @@ def write_missing_partitions(
     added rather than being recomputed against the grown table.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     present = written_dates(spark, path, by, schema)
     if listed is not None:
         present = present.unionByName(
             listed.where(F.col("size_bytes") > 0).select(F.col("partition_date").alias(by))
         )
     # The set of written dates is bounded by the calendar (one row per day), never by the data.
-    new_rows = df.join(F.broadcast(present.distinct()), on=by, how="left_anti").checkpoint()
+    new_rows = reliable_checkpoint(df.join(F.broadcast(present.distinct()), on=by, how="left_anti"))
     write_partitions(new_rows, path, by, mode="append")
     return new_rows
 
@@ -106,9 +105,8 @@ def replace_partitions(
     empty partition, so they hold no rows and count as unwritten.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     wanted = _date_frame(spark, dates, by)
-    rows = df.join(F.broadcast(wanted), on=by, how="left_semi").checkpoint()
+    rows = reliable_checkpoint(df.join(F.broadcast(wanted), on=by, how="left_semi"))
     (
         rows.repartition(_writers(rows), F.col(by))
         .sortWithinPartitions(by)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake.functions.money import cents
 from changelake.plans.gold import daily_gmv
+from changelake.session import reliable_checkpoint
 from changelake.sources.partitions import read_partitions, replace_partitions
 from changelake.streaming.silver import refresh_silver
 
@@ -46,7 +47,7 @@ def refresh_daily_gmv(
 
     def update_gold(silver: DataFrame) -> None:
         fresh = daily_gmv(silver, start, end)
-        dates = changed_dates(fresh, _published(spark, gold)).checkpoint()
+        dates = reliable_checkpoint(changed_dates(fresh, _published(spark, gold)))
         if not dates.isEmpty():
             replace_partitions(fresh, gold, dates)
 

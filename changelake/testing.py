@@ -75,7 +75,10 @@ def compare(df: DataFrame, root: str, sql: str, ordered: bool = False) -> list[s
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs sql {len(b)}")
     if a != b:
-        extra = [r for r in a if r not in set(b)][:3] if len(a) < 200000 else []
-        missing = [r for r in b if r not in set(a)][:3] if len(b) < 200000 else []
+        from collections import Counter
+
+        ca, cb = Counter(a), Counter(b)
+        extra = list((ca - cb).elements())[:3]
+        missing = list((cb - ca).elements())[:3]
         problems.append(f"rows differ; spark-only {extra}; sql-only {missing}")
     return problems
