@@ -182,3 +182,23 @@ def final_status_mix(spark: SparkSession, root: str) -> DataFrame:
     )
     total = total_of(groups, F.sum("purchases"))
     return groups.select("purchase_status", "purchases", share("purchases", total).alias("pct"))
+
+
+REFUND_RATE_MONTHLY_SQL = f"""
+WITH s AS ({PURCHASE_CLEAN_SQL}),
+p AS (SELECT date_trunc('month', release_date)::DATE AS month, subsidiary, purchase_status,
+             CAST(ROUND(purchase_total_value, 2) AS DECIMAL(18,2)) AS v FROM s WHERE {PAID_SQL})
+SELECT month, subsidiary, COUNT(*) AS paid_purchases,
+       COUNT(*) FILTER (WHERE purchase_status = 'REEMBOLSADA') AS refunded_purchases,
+       CAST(SUM(v) AS DOUBLE) AS paid_gmv,
+       CAST(coalesce(SUM(v) FILTER (WHERE purchase_status = 'REEMBOLSADA'), 0) AS DOUBLE) AS refunded_gmv,
+       CAST(coalesce(SUM(v) FILTER (WHERE purchase_status = 'REEMBOLSADA'), 0) AS DOUBLE)
+         / NULLIF(CAST(SUM(v) AS DOUBLE), 0) AS refund_share
+FROM p GROUP BY 1, 2
+"""
+
+
+def refund_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Refunded share of paid GMV per release month and subsidiary."""
+    silver = base.silver(spark, root, columns=GMV_INPUT)
+    return plan.refund_rate(silver)

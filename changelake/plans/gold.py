@@ -109,3 +109,29 @@ def top_products(silver: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(w).alias("rank"), "product_id", cents_to_amount("c").alias("gmv")
     )
+
+
+def refund_rate(silver: DataFrame) -> DataFrame:
+    """Refunded share of paid GMV per release month and subsidiary (NULL subsidiary a group).
+
+    Paid rows are those counting towards GMV (refunds included); ``refund_share`` is the refunded
+    cents over all paid cents, NULL when the paid sum is NULL or zero.
+    """
+    c = cents("purchase_total_value")
+    refunded = F.col("purchase_status") == F.lit("REEMBOLSADA")
+    g = (
+        paid(silver)
+        .groupBy(month_start("release_date").alias("month"), "subsidiary")
+        .agg(
+            F.count(F.lit(1)).alias("paid_purchases"),
+            F.count_if(refunded).alias("refunded_purchases"),
+            F.sum(c).alias("paid_c"),
+            F.sum(F.when(refunded, c)).alias("refunded_c"),
+        )
+    )
+    return g.select(
+        "month", "subsidiary", "paid_purchases", "refunded_purchases",
+        cents_to_amount("paid_c").alias("paid_gmv"),
+        cents_to_amount(F.coalesce("refunded_c", F.lit(0))).alias("refunded_gmv"),
+        F.try_divide(F.coalesce("refunded_c", F.lit(0)).cast("double"), F.col("paid_c").cast("double")).alias("refund_share"),
+    )

@@ -29,6 +29,7 @@ CASES = {
     "units_by_product_monthly": (gold.units_by_product_monthly, gold.UNITS_BY_PRODUCT_MONTHLY_SQL),
     "top_products_by_gmv": (gold.top_products_by_gmv, gold.TOP_PRODUCTS_BY_GMV_SQL),
     "final_status_mix": (gold.final_status_mix, gold.FINAL_STATUS_MIX_SQL),
+    "refund_rate_monthly": (gold.refund_rate_monthly, gold.REFUND_RATE_MONTHLY_SQL),
     "check_required": (quality.check_required, quality.CHECK_REQUIRED_SQL),
     "check_domain": (quality.check_domain, quality.CHECK_DOMAIN_SQL),
     "check_consistency": (quality.check_consistency, quality.CHECK_CONSISTENCY_SQL),
