@@ -88,15 +88,21 @@ def repeated_spans(texts: DataFrame, rule: Passages) -> DataFrame:
 def drop_repeated_passages(
     docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS, node: int = NODE_WORDS
 ) -> DataFrame:
-    """Per row: ``key``, ``n_words``, ``n_removed``, ``kept`` (the words left, joined by a space)."""
+    """Per row: ``key``, ``n_words``, ``n_removed`` and ``kept``, the text without its repeated words.
+
+    A word goes with the white space after it, the rest of the text stays as it is.
+    """
     rule = Passages(window, node, of_words=True)
     texts = keyed_texts(docs, key, text)
 
     def clean(content: bytes, spans: list | None) -> tuple:
-        words = _WORD.findall(content)
-        gone = covered(spans, len(words))
-        kept = b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g) if spans else b" ".join(words)
-        return len(words), int(gone.sum()), kept.decode()
+        begins = [m.start() for m in _WORD.finditer(content)]
+        gone = covered(spans, len(begins))
+        if not gone.any():
+            return len(begins), 0, content.decode()
+        ends = [*begins[1:], len(content)]
+        kept = [content[: begins[0]], *(content[a:b] for a, b, g in zip(begins, ends, gone.tolist(), strict=True) if not g)]
+        return len(begins), int(gone.sum()), b"".join(kept).decode()
 
     cleaned = rewrite(texts, repeated_spans(texts, rule), "n_words:int64, n_removed:int64, kept:string", clean)
     return cleaned.withColumnRenamed("key", key)
@@ -105,4 +111,5 @@ def drop_repeated_passages(
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once repeated passages are gone, as counts and a digest."""
     left = drop_repeated_passages(spark.read.parquet(f"{root}/documents.parquet"))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
