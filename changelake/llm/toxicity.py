@@ -70,30 +70,31 @@ class ToxicityModel:
     cache: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
-        """Posting lists by (block, term), and the largest weight in each."""
+        """Posting lists by block and term, and the largest weight of each term in each block."""
         self.table = HashTable(self.terms)
         blocks = -(-len(self.toxic) // BLOCK)
-        cell = (self.example_rows // BLOCK) * len(self.terms) + self.example_terms
-        order = np.argsort(cell, kind="stable")
-        self.post_rows, self.post_weights = self.example_rows[order], self.example_weights[order]
-        self.bounds = np.searchsorted(cell[order], np.arange(blocks * len(self.terms) + 1))
+        of = self.example_rows // BLOCK
+        order = np.lexsort((self.example_terms, of))
+        self.post_terms, self.post_weights = self.example_terms[order], self.example_weights[order]
+        self.post_rows = self.example_rows[order] % BLOCK
+        self.bounds = np.searchsorted(of[order], np.arange(blocks + 1))
         self.block_max = np.zeros((len(self.terms), blocks), np.float64)
-        np.maximum.at(self.block_max, (self.example_terms, self.example_rows // BLOCK), self.example_weights)
+        np.maximum.at(self.block_max, (self.example_terms, of), self.example_weights)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> list[tuple[int, float]]:
         """The nearest examples (index, cosine above 0), nearest first."""
         most = weights @ self.block_max[terms]
+        asked = np.zeros(len(self.terms))
+        asked[terms] = weights
         found: list[tuple[float, int]] = []
-        for block in np.argsort(-most, kind="stable"):
+        for block in np.argsort(-most, kind="stable").tolist():
             if most[block] <= 0 or len(found) == NEIGHBOURS and most[block] < -found[-1][0] - 1e-12:
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                a, b = self.bounds[block * len(self.terms) + term : block * len(self.terms) + term + 2]
-                scores[self.post_rows[a:b] - block * BLOCK] += weight * self.post_weights[a:b]
-            hits = np.flatnonzero(scores)
-            found = sorted(found + [(-scores[i], int(block * BLOCK + i)) for i in hits])[:NEIGHBOURS]
-        return [(i, min(1.0, -s)) for s, i in found]
+            lists = slice(self.bounds[block], self.bounds[block + 1])
+            scores = np.bincount(self.post_rows[lists], self.post_weights[lists] * asked[self.post_terms[lists]])
+            near = np.flatnonzero(scores >= (-found[-1][0] if len(found) == NEIGHBOURS else 1e-300))
+            found = sorted(found + [(-scores[i], block * BLOCK + i) for i in near.tolist()])[:NEIGHBOURS]
+        return [(i, min(1.0, float(-s))) for s, i in found]
 
     def vectors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit TF-IDF vectors of a text column as (row, term, weight), by row."""
