@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.jobs import base
 from changelake.operators.joins import enrich, lookup_range
 from changelake.plans import silver as plan
+from changelake.plans.pipeline import publish_silver
 from changelake.schemas import ITEM_KEY, PURCHASE_KEY
 from changelake.session import work_dir
-from changelake.sources.snapshots import read_snapshot, write_snapshot
-
-log = logging.getLogger(__name__)
 
 # Tie-break order of each log's versions: arrival time, then the other columns in table order.
 PURCHASE_ORDER_SQL = (
@@ -127,7 +123,7 @@ def silver_projection(spark: SparkSession, root: str) -> DataFrame:
 def join_product_item(spark: SparkSession, root: str) -> DataFrame:
     """Latest purchases enriched with product, quantity and unit value of the latest item."""
     p = latest_purchase(spark, root).select(*PURCHASE_KEY, *ITEM_KEY)
-    return enrich(p, latest_product_item(spark, root), ITEM_KEY, plan.ITEM_COLUMNS)
+    return enrich(p, latest_product_item(spark, root), ITEM_KEY, plan.ITEM_COLUMNS, spread=True)
 
 
 def join_extra_info(spark: SparkSession, root: str) -> DataFrame:
@@ -169,20 +165,7 @@ def purchase_clean(spark: SparkSession, root: str, snapshot: str | None = None)
     Row counts of the three logs and of silver are gathered while the snapshot is written (no
     extra pass) and logged.
     """
-    logs = base.logs(spark, root)
-    observations = {}
-    for name in list(logs):
-        obs = Observation(name)
-        logs[name] = logs[name].observe(obs, F.count(F.lit(1)).alias("rows"))
-        observations[name] = obs
-    silver = plan.silver_from_logs(logs)
-    silver_obs = Observation("purchase_clean")
-    silver = silver.observe(silver_obs, F.count(F.lit(1)).alias("rows"))
-    target = snapshot or work_dir(spark, "silver")
-    write_snapshot(silver, target)
-    for name, obs in {**observations, "purchase_clean": silver_obs}.items():
-        log.info("%s: %s rows", name, obs.get.get("rows"))
-    return read_snapshot(spark, target)
+    return publish_silver(base.logs(spark, root), snapshot or work_dir(spark, "silver"))
 
 
 def silver_sql_over(purchase_src: str, item_src: str, extra_src: str) -> str:

@@ -7,20 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest range table that is shipped to every executor. The producer ranges are a fixed lookup
-# of a few dozen rows; anything above this bound takes the bucketed equi-join instead.
-BROADCAST_RANGE_ROWS = 100_000
 
-
-def enrich(left: DataFrame, right: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def enrich(left: DataFrame, right: DataFrame, keys: list[str], columns: list[str], spread: bool = False) -> DataFrame:
     """Left equi-join adding ``columns`` of ``right`` (unique per key) to every ``left`` row.
 
-    NULL key parts never match, so unmatched rows get NULL side columns. Both sides grow with the
-    data, so no broadcast is forced; adaptive execution picks the strategy at run time and splits a
-    skewed left partition if one key is hot.
+    NULL key parts never match. With ``spread``, rows that have one are dealt out by their other
+    columns, so that very many of them do not meet in one task; leave it off where ``left`` is already
+    partitioned on the keys. Both sides grow with the data, so no broadcast is forced.
     """
-    side = right.select(*keys, *columns)
-    joined = left.join(side, on=keys, how="left")
+    if not spread:
+        return left.join(right.select(*keys, *columns), on=keys, how="left").select(*left.columns, *columns)
+    place = F.when(_all_not_null(keys), F.lit(0).cast("long")).otherwise(F.xxhash64(*left.columns))
+    side = right.select(*keys, *columns, F.lit(0).cast("long").alias("__place"))
+    joined = left.withColumn("__place", place).join(side, on=[*keys, "__place"], how="left")
     return joined.select(*left.columns, *columns)
 
 
@@ -35,29 +34,21 @@ def lookup_range(
     lo: str,
     hi: str,
     columns: list[str],
-    broadcast_limit: int = BROADCAST_RANGE_ROWS,
-    bucket_width: int = 1 << 16,
 ) -> DataFrame:
     """Left join each row of ``df`` to every range with ``lo <= value <= hi`` (both inclusive).
 
-    A range table within ``broadcast_limit`` rows (checked with a count) is broadcast and matched
-    with a non-equi join. A larger one is expanded into fixed-width buckets of ``value`` and
-    equi-joined on the bucket, then filtered by the exact bounds, so no side is broadcast
-    unchecked and no pair of non-overlapping rows is ever formed.
+    Works alike for any number and width of ranges. A range is filed under blocks of the smallest
+    power of two above its width, of which it touches two at most; each distinct value looks into its
+    block of every size. The matches are joined back by value.
     """
-    r = ranges.select(F.col(lo).alias("__lo"), F.col(hi).alias("__hi"), *columns)
-    cond = (F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi"))
-    if r.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        out = df.join(F.broadcast(r), cond, "left")
-    else:
-        width = F.lit(bucket_width)
-        rb = r.withColumn(
-            "__bucket",
-            F.explode(F.sequence(F.floor(F.col("__lo") / width), F.floor(F.col("__hi") / width))),
-        )
-        lb = df.withColumn("__bucket", F.floor(F.col(value) / width))
-        out = lb.join(rb, on=[lb["__bucket"] == rb["__bucket"], cond], how="left").drop("__bucket")
-    return out.drop("__lo", "__hi")
+    r = ranges.select(F.col(lo).alias("__lo"), F.col(hi).alias("__hi"), *columns).where("__lo <= __hi")
+    r = r.withColumn("__size", F.length(F.bin(F.col("__hi") - F.col("__lo"))))
+    block = lambda c: F.expr(f"shiftright(cast({c} as bigint), __size)")
+    r = r.withColumn("__block", F.explode(F.array_distinct(F.array(block("__lo"), block("__hi")))))
+    values = df.select(F.col(value).cast("long").alias("__value")).where("__value is not null").distinct()
+    looks = values.withColumn("__size", F.explode(F.sequence(F.lit(1), F.lit(63)))).withColumn("__block", block("__value"))
+    found = looks.join(r, ["__size", "__block"]).where("__value between __lo and __hi").select("__value", *columns)
+    return df.join(found, F.col(value) == F.col("__value"), "left").drop("__value")
 
 
 def rejoin_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

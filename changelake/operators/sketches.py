@@ -9,13 +9,14 @@ from changelake.functions.hashing import bucket
 from changelake.operators.aggregates import total_of
 
 
-def approx_distinct(df: DataFrame, by: list, column: str, rsd: float = 0.01, name: str = "estimate") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL ``column`` values per group.
+def approx_distinct(df: DataFrame, by: list, column: str, log_size: int = 12, name: str = "estimate") -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL ``column`` values per group.
 
     Each group's sketch is a fixed-size register array merged map-side, so a group of any size
-    costs the same to shuffle. ``rsd`` 0.01 keeps every group within a few percent.
+    costs the same to shuffle. With 2^12 registers small groups are exact and every group is within a
+    few percent.
     """
-    return df.groupBy(*by).agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, log_size)).cast("double").alias(name))
 
 
 def approx_quantiles(df: DataFrame, by: list, column: str, quantiles=(0.5, 0.9, 0.99),

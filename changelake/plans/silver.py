@@ -53,19 +53,21 @@ def build_silver(
     """The silver table from the three change logs.
 
     ``order`` picks the purchase version rule ("arrival" or "lifecycle"); ``unique_purchase``
-    applies the second, cross-partition reduction. ``columns`` limits the output; when no item
-    column is asked for, the item log is not read at all (the left join cannot change the row set
-    because reduced items are unique per key).
+    applies the second, cross-partition reduction. ``columns`` limits the output; a side log none of
+    whose columns is asked for is not read at all (the left join cannot change the row set because
+    reduced side rows are unique per key).
     """
     wanted = list(columns) if columns else SILVER_COLUMNS
     p = latest_purchases(purchase, order)
     if unique_purchase:
         p = unique_purchases(p)
-    joined = enrich(p, latest_extra_info(extra), PURCHASE_KEY, EXTRA_COLUMNS)
+    joined = p
+    if any(c in EXTRA_COLUMNS for c in wanted):
+        joined = enrich(joined, latest_extra_info(extra), PURCHASE_KEY, EXTRA_COLUMNS)
     if any(c in ITEM_COLUMNS for c in wanted):
         if product_item is None:
             raise ValueError("item columns requested without the product_item log")
-        joined = enrich(joined, latest_items(product_item), ITEM_KEY, ITEM_COLUMNS)
+        joined = enrich(joined, latest_items(product_item), ITEM_KEY, ITEM_COLUMNS, spread=True)
     return joined.select(*wanted)
 
 

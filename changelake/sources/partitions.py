@@ -29,6 +29,8 @@ def write_partitions(df: DataFrame, path: str, by: str = "date", mode: str = "ov
         df.repartition(_writers(df), F.col(by))
         .sortWithinPartitions(by)
         .write.mode(mode)
+        # A full write replaces all earlier partitions, whatever the session's overwrite mode.
+        .option("partitionOverwriteMode", "static")
         .partitionBy(by)
         .parquet(path)
     )
@@ -101,8 +103,8 @@ def replace_partitions(
     """Rebuild the partitions of ``dates`` from ``df``; return the rows now stored for them.
 
     Requested dates with rows are replaced through dynamic partition overwrite, which leaves every
-    other partition untouched. Requested dates that no longer have rows are overwritten with an
-    empty partition, so they hold no rows and count as unwritten.
+    other partition untouched. Requested dates that lost all their rows are overwritten with an empty
+    partition, so they hold no rows and count as unwritten; dates that never had rows get none.
     """
     spark = df.sparkSession
     wanted = _date_frame(spark, dates, by)
@@ -115,7 +117,8 @@ def replace_partitions(
         .partitionBy(by)
         .parquet(path)
     )
-    emptied = wanted.join(rows.select(by).distinct(), on=by, how="left_anti")
+    stored = written_dates(spark, path, by, schema)
+    emptied = wanted.join(rows.select(by).distinct(), on=by, how="left_anti").join(stored, on=by, how="left_semi")
     empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != by]))
     for row in emptied.collect():
         value = row[by]
@@ -123,6 +126,32 @@ def replace_partitions(
     return rows.select(by, *[c for c in schema.fieldNames() if c != by])
 
 
+def list_partitions(spark: SparkSession, path: str, by: str = "date") -> DataFrame:
+    """The partitions under ``path`` with the size of their data files and when the newest was written.
+
+    Columns as ``missing_partitions`` takes them: ``partition_date``, ``written_at``, ``size_bytes``. A
+    partition without data files has size 0 and the time its folder last changed. A missing root gives
+    no rows. Only the listing is read.
+    """
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    rows = []
+    for part in store.listStatus(folder) if store.exists(folder) else []:
+        name, _, value = part.getPath().getName().partition("=")
+        try:
+            day = dt.date.fromisoformat(value)
+        except ValueError:
+            continue
+        if name != by or not part.isDirectory():
+            continue
+        files = [f for f in store.listStatus(part.getPath()) if f.isFile() and f.getPath().getName()[0] not in "._"]
+        files = [f for f in files if f.getLen() > 0]
+        written = max((f.getModificationTime() for f in files), default=part.getModificationTime())
+        rows.append((day, dt.datetime.fromtimestamp(written / 1000, dt.timezone.utc), sum(f.getLen() for f in files)))
+    return spark.createDataFrame(rows, "partition_date date, written_at timestamp, size_bytes bigint")
+
+
 def _writers(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,17 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = PU
     return reader.parquet(path)
 
 
+def stored_schemas(spark: SparkSession, path: str) -> list[StructType]:
+    """The schemas of a table's files: one that covers all of them, or each where types disagree."""
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(path).schema]
+    except (PySparkException, Py4JJavaError) as err:
+        if "MERGE_SCHEMAS" not in str(err):
+            raise
+    each = {(found := spark.read.parquet(file).schema).json(): found for file in spark.read.parquet(path).inputFiles()}
+    return list(each.values())
+
+
 def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Create or replace the session table ``name`` from ``df`` and return it as read by name.
 

@@ -37,7 +37,7 @@ def refresh_daily_gmv(
     checkpoint: str,
     start=None,
     end=None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the logs into silver and, after each batch, rewrite only the gold dates that changed.
 

@@ -27,7 +27,7 @@ def quarantine_stream(
     valid_path: str,
     quarantine_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Validate purchase rows as they land; passing rows go to ``valid_path``, failing rows (with
     the failed rule names) to ``quarantine_path``. Returns the quarantine as stored.

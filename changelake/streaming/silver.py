@@ -22,7 +22,7 @@ def refresh_silver(
     landing: dict[str, str],
     lake: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     on_publish: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Run each log's stream over what has landed, keeping latest-per-key state between batches.

@@ -23,7 +23,7 @@ def arrival_volume(
     landing: dict[str, str],
     out_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rows per (log, arrival hour) over everything landed; NULL arrivals form a NULL hour.
 

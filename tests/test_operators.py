@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from changelake import schemas
 from changelake.jobs import sketches
 from changelake.lake import read_table
-from changelake.operators.joins import lookup_range
+from changelake.functions.money import exact_sum
+from changelake.operators.faults import scenario_of
+from changelake.operators.joins import enrich, lookup_range
+from changelake.operators.sketches import approx_distinct
 from changelake.operators.latest import latest_by_key
 from changelake.operators.quality import quarantine, silver_rules
 from changelake.plans.silver import silver_from_logs
@@ -61,13 +64,37 @@ def test_producer_lookup_fails_on_unknown_or_null(spark):
             resolve_producers(spark.createDataFrame(bad, "product_id bigint"), ranges).collect()
 
 
-def test_range_lookup_without_broadcast_matches(spark):
-    ranges = spark.createDataFrame([(1001, 1, 100_000), (1002, 100_001, 300_000)], schemas.PRODUCER_PRODUCT_RANGE)
-    values = spark.createDataFrame([(1,), (100_000,), (100_001,), (299_999,), (400_000,)], "product_id bigint")
-    small = lookup_range(values, ranges, "product_id", "product_id_from", "product_id_to", ["producer_id"])
-    bucketed = lookup_range(values, ranges, "product_id", "product_id_from", "product_id_to", ["producer_id"],
-                            broadcast_limit=0, bucket_width=1000)
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, bucketed.collect()), key=str)
+def test_range_lookup_takes_any_width(spark):
+    rows = [(1, 1, 1), (2, 2, 100_000), (3, 100_001, 2**61), (4, -50, -3)]
+    ranges = spark.createDataFrame(rows, schemas.PRODUCER_PRODUCT_RANGE)
+    wanted = {1: 1, 2: 2, 100_000: 2, 100_001: 3, 2**61: 3, 2**61 + 1: None, 0: None, -3: 4, -50: 4, -51: None, None: None}
+    values = spark.createDataFrame([(v,) for v in wanted] * 2, "product_id bigint")
+    found = lookup_range(values, ranges, "product_id", "product_id_from", "product_id_to", ["producer_id"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([*wanted.items()] * 2, key=str)
+
+
+def test_join_keeps_rows_without_a_key(spark):
+    left = spark.createDataFrame([(None, 1)] * 5 + [(7, 2)], "k int, v int")
+    right = spark.createDataFrame([(7, "a")], "k int, name string")
+    for spread in (False, True):
+        found = sorted(map(tuple, enrich(left, right, ["k"], ["name"], spread).collect()), key=str)
+        assert found == [(7, 2, "a")] + [(None, 1, None)] * 5
+
+
+def test_bad_amounts_do_not_stop_a_sum(spark):
+    rows = [(1.5,), (float("nan"),), (float("inf"),), (1e300,), (None,)]
+    assert spark.createDataFrame(rows, "v double").agg(exact_sum("v")).first()[0] == 1.5
+
+
+def test_too_many_scenario_weights_fail():
+    with pytest.raises(ValueError):
+        scenario_of([("duplicate", 60), ("late", 60)])
+
+
+def test_distinct_estimates_hold_in_small_groups(spark):
+    rows = spark.range(30_000).selectExpr("id % 2000 as g", "id as buyer")
+    found = approx_distinct(rows, ["g"], "buyer").where("abs(estimate - 15) > 0.75")
+    assert found.count() == 0
 
 
 def test_sketches_within_tolerance(spark, small_root):

@@ -7,10 +7,20 @@ import pytest
 from pyspark.errors import PySparkException
 
 from changelake import schemas
-from changelake.sources.csv_logs import read_csv_log, write_csv_log
+from changelake.sources.csv_logs import _CSV_OPTIONS, read_csv_log, write_csv_log
 from changelake.sources.landing import land_by_arrival_date
-from changelake.sources.partitions import read_partitions, replace_partitions, write_missing_partitions
-from changelake.lake import read_table
+from changelake.sources.partitions import (
+    list_partitions,
+    read_partitions,
+    replace_partitions,
+    write_missing_partitions,
+    write_partitions,
+)
+from changelake.jobs.faults import inject_duplicates
+from changelake.jobs.gold import daily_gmv
+from changelake.jobs.quality import schema_conformance
+from changelake.lake import read_logs, read_table
+from changelake.plans.pipeline import run_from_csv
 
 D = dt.date
 
@@ -105,3 +115,53 @@ def test_bronze_landing_appends_new_dates_once(spark, small_root, tmp_path):
     assert os.path.isdir(os.path.join(bronze, "transaction_date=__HIVE_DEFAULT_PARTITION__")) == (
         p.where("transaction_date IS NULL").count() > 0
     )
+
+
+def test_csv_files_with_unlike_columns_and_line_breaks(spark, tmp_path):
+    # Made-up subsidiary texts with line breaks and a backslash.
+    rows = [
+        (1, 202601, "a\nb\\n", dt.datetime(2026, 1, 1, 1, 2, 3, 123456), D(2026, 1, 1)),
+        (9, 202602, "c\r\nd", dt.datetime(2026, 1, 1), None),
+    ]
+    df = spark.createDataFrame(rows, schemas.PURCHASE_EXTRA_INFO)
+    path = str(tmp_path / "log")
+    df.limit(1).coalesce(1).write.options(**_CSV_OPTIONS).csv(path)
+    df.offset(1).select(*reversed(df.columns)).coalesce(1).write.mode("append").options(**_CSV_OPTIONS).csv(path)
+    back = read_csv_log(spark, path, schemas.PURCHASE_EXTRA_INFO)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_full_write_drops_old_dates_and_listing_shows_them(spark, tmp_path):
+    gold = str(tmp_path / "gold")
+    assert list_partitions(spark, gold).count() == 0
+    write_partitions(_gold(spark, [(D(2026, 1, 1), "a", 1.0), (D(2026, 1, 2), "a", 2.0)]), gold)
+    write_partitions(_gold(spark, [(D(2026, 1, 1), "a", 3.0)]), gold)
+    assert _read(spark, gold) == [(D(2026, 1, 1), "a", 3.0)]
+    os.mkdir(f"{gold}/date=2025-12-31")
+    listed = {r["partition_date"]: r["size_bytes"] for r in list_partitions(spark, gold).collect()}
+    assert listed.pop(D(2025, 12, 31)) == 0 and listed.keys() == {D(2026, 1, 1)} and listed[D(2026, 1, 1)] > 0
+
+
+def test_csv_logs_to_gold(spark, small_root, tmp_path):
+    for name, rows in read_logs(spark, small_root).items():
+        write_csv_log(rows, str(tmp_path / "csv" / name))
+    run = lambda: run_from_csv(spark, str(tmp_path / "csv"), str(tmp_path / "lake"), "2026-01-01", "2026-11-30")
+    wanted = sorted(map(tuple, daily_gmv(spark, small_root, "2026-01-01", "2026-11-30").collect()), key=str)
+    assert sorted(map(tuple, run().collect()), key=str) == wanted
+    assert sorted(map(tuple, run().collect()), key=str) == wanted
+
+
+def test_faulty_logs_are_all_written(spark, small_root, tmp_path):
+    inject_duplicates(spark, small_root, str(tmp_path / "logs"))
+    for name, rows in read_logs(spark, small_root).items():
+        assert spark.read.parquet(str(tmp_path / "logs" / name)).count() > rows.count()
+
+
+def test_schema_check_sees_every_file(spark, small_root, tmp_path):
+    for name, rows in read_logs(spark, small_root).items():
+        rows.limit(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert schema_conformance(spark, str(tmp_path)).where("status != 'ok'").count() == 0
+    drifted = read_table(spark, small_root, "purchase").limit(2).selectExpr("* except (buyer_id)", "'x' as buyer_id", "1 as extra")
+    drifted.write.mode("append").parquet(str(tmp_path / "purchase.parquet"))
+    found = {r[1] for r in schema_conformance(spark, str(tmp_path)).where("status != 'ok'").collect()}
+    assert {"buyer_id", "extra"} <= found
