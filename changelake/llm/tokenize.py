@@ -11,12 +11,13 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -25,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Texts beyond this many characters are cut before encoding, where no match of the pattern can span.
 CHUNK_CHARS = 1 << 16
+BATCH_ROWS = 128
 # The Unicode property White_Space, which is what \s means to the pattern.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _BOUNDARY = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
@@ -54,10 +56,9 @@ class Codec:
     @classmethod
     def of(cls, content: bytes) -> "Codec":
         """The codec of a rank file, built once in each Python worker."""
-        key = hashlib.sha1(content).digest()
-        if key not in cls._built:
-            cls._built[key] = cls(content)
-        return cls._built[key]
+        if content not in cls._built:
+            cls._built[content] = cls(content)
+        return cls._built[content]
 
     def encode(self, text: str) -> list[int]:
         if len(text) <= CHUNK_CHARS:
@@ -82,28 +83,40 @@ class Codec:
         return self.encoding.decode_bytes(ids)
 
 
+def _add_column(docs: DataFrame, source: str, to: str, kind: T.DataType, arrow: pa.DataType, make: Callable) -> DataFrame:
+    """Add a column computed from another a few rows at a time, so that batches in memory stay small."""
+    names = docs.columns
+    at, kept = names.index(source), [i for i, name in enumerate(names) if name != to]
+    schema = T.StructType([docs.schema[i] for i in kept]).add(to, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
+                new = pa.array([make(value) for value in part.column(at)], arrow)
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), new], names=schema.names)
+
+    return docs.mapInArrow(run, schema)
+
+
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", to: str = "tokens") -> DataFrame:
     """Add the token ids of each text as an array column (replacing one of that name)."""
     content = docs.sparkSession.sparkContext.broadcast(read_rank_file(docs.sparkSession, rank_file))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        codec = Codec.of(content.value)
-        return texts.map(lambda t: codec.encode(t or ""))
+    def encode(value: pa.Scalar) -> np.ndarray:
+        return np.array(Codec.of(content.value).encode(value.as_py() or ""), np.int32)
 
-    return docs.withColumn(to, encode(F.col(f"`{text}`")))
+    return _add_column(docs, text, to, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()), encode)
 
 
 def decode_tokens(docs: DataFrame, rank_file: str, tokens: str = "tokens", to: str = "decoded") -> DataFrame:
     """Add the raw bytes that an array column of token ids stands for; null ids give no bytes."""
     content = docs.sparkSession.sparkContext.broadcast(read_rank_file(docs.sparkSession, rank_file))
 
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        codec = Codec.of(content.value)
-        return ids.map(lambda t: codec.decode(list(t)) if t is not None else b"")
+    def decode(ids: pa.Scalar) -> bytes:
+        return Codec.of(content.value).decode(ids.values.to_pylist()) if ids.is_valid else b""
 
-    return docs.withColumn(to, decode(F.col(f"`{tokens}`")))
+    return _add_column(docs, tokens, to, T.BinaryType(), pa.binary(), decode)
 
 
 def token_digests(docs: DataFrame, rank_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
