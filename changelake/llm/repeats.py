@@ -17,16 +17,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.text_arrays import PLAIN_WORDS, RangeHash, Words, byte_codes, mix, text_bytes, text_slices
 from changelake.session import work_dir
 
+BATCH_BYTES = "4m"
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -109,10 +112,26 @@ def packed_texts(texts: DataFrame) -> DataFrame:
     return texts.select("key", "doc", packed("text").alias("packed"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let what runs meanwhile hand rows to Python a few MB at a time, instead of by the thousand.
+
+    Both sides of the hand-over hold whole batches, and with long texts these take most of a task's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared work folder and read it back."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
