@@ -193,7 +193,8 @@ def fit_toxicity(
         return pa.array(out, pa.struct([("terms", pa.list_(pa.int32())), ("weights", pa.list_(pa.float64()))]))
 
     vectors = examples.select("place", "toxic", vector("text").alias("v"))
-    held = vectors.where(F.size("v.terms") > 0).select("place", "toxic", "v.terms", "v.weights").collect()
+    # Filtered here, as Spark would run the function once more for a filter on what it returns.
+    held = [r for r in vectors.select("place", "toxic", "v.terms", "v.weights").collect() if r["terms"]]
     # Examples of like terms share blocks, which keeps the blocks' bounds close.
     held.sort(key=lambda r: (max(zip(r["weights"], r["terms"], strict=True))[1], r["place"]))
     labels = np.array([r["toxic"] for r in held], np.int64)

@@ -49,7 +49,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each text, and whether they decode to exactly its bytes."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    tokens = decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks), ranks)
+    # Stored in between, so that no task needs a Python process for each direction at once.
+    encoded = stored(encode_texts(docs.select("doc_id", "text"), ranks), "encoded")
+    tokens = decode_tokens(encoded, ranks)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return tokens.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), exact.alias("exact"))
 
