@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake import schemas
 from changelake.functions.money import cents, cents_to_amount
 from changelake.jobs import base
 from changelake.jobs.gold import PAID_SQL
-from changelake.jobs.silver import LATEST_PURCHASE_SQL
+from changelake.jobs.silver import LATEST_PURCHASE_SQL, PURCHASE_ORDER_SQL
 from changelake.operators.latest import latest_by_key
 
 # Any Unicode white space, also within a text.
@@ -47,6 +47,23 @@ SELECT cohort, CAST(date_diff('month', cohort, m) AS INTEGER) AS months_after, A
 FROM p JOIN f USING (buyer_id) JOIN s USING (cohort) GROUP BY 1, 2
 """
 
+_CENTS_SQL = "SUM(CAST(ROUND(purchase_total_value, 2) AS DECIMAL(18,2)))"
+GMV_SETTLEMENT_SQL = f"""
+WITH v AS (SELECT *, lead(transaction_datetime) OVER (PARTITION BY purchase_id, purchase_partition
+                ORDER BY {PURCHASE_ORDER_SQL.replace("DESC NULLS LAST", "ASC NULLS FIRST")}) AS replaced
+           FROM purchase WHERE transaction_datetime IS NOT NULL),
+g AS (SELECT DISTINCT date_trunc('month', release_date)::DATE AS month, k::INTEGER AS k
+      FROM purchase, range(31) r(k) WHERE release_date IS NOT NULL),
+o AS (SELECT date_trunc('month', release_date)::DATE AS month, k, {_CENTS_SQL} AS x
+      FROM (SELECT * FROM v WHERE {PAID_SQL}), range(31) r(k)
+      WHERE transaction_datetime < release_date + (k + 1)::INTEGER
+        AND (replaced IS NULL OR replaced >= release_date + (k + 1)::INTEGER) GROUP BY 1, 2),
+f AS (SELECT date_trunc('month', release_date)::DATE AS month, {_CENTS_SQL} AS x FROM ({LATEST_PURCHASE_SQL}) WHERE {PAID_SQL} GROUP BY 1)
+SELECT g.month, g.k AS days_after, CAST(COALESCE(o.x, 0) AS DOUBLE) AS gmv_known, CAST(COALESCE(f.x, 0) AS DOUBLE) AS gmv_final,
+       CAST(COALESCE(o.x, 0) AS DOUBLE) / NULLIF(CAST(f.x AS DOUBLE), 0) AS settled
+FROM g LEFT JOIN o ON g.month = o.month AND g.k = o.k LEFT JOIN f ON g.month = f.month
+"""
+
 
 def _totals() -> list:
     value = cents("purchase_total_value")
@@ -105,6 +122,59 @@ def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gmv_settlement(spark: SparkSession, root: str, max_days: int = 30) -> DataFrame:
+    """GMV of each release month as known 0 to ``max_days`` days after each release date, and as known now.
+
+    States are taken at midnight, so only a record's last version of each arrival day can count; a hot
+    record shrinks to one row per day before its versions are lined up. Each version adds its value on the
+    first day that shows it and takes it back on the day that replaces it.
+    """
+    purchase = base.table(spark, root, "purchase")
+    arrived = F.to_date(schemas.ARRIVAL_TS)
+    daily = latest_by_key(purchase.withColumn("arrived", arrived), [*schemas.PURCHASE_KEY, "arrived"])
+    by_day = Window.partitionBy(*schemas.PURCHASE_KEY).orderBy(F.col("arrived").asc_nulls_first())
+    versions = daily.select(
+        "release_date",
+        "purchase_status",
+        "arrived",
+        F.coalesce(cents("purchase_total_value"), F.lit(0)).alias("value"),
+        F.lead("arrived").over(by_day).alias("replaced"),
+        F.lead(F.lit(True)).over(by_day).isNull().alias("last"),
+    ).where(PAID_SQL)
+    never = F.lit(max_days + 1)
+    shown = F.greatest(F.datediff("arrived", "release_date"), F.lit(0))
+    hidden = F.greatest(F.coalesce(F.datediff("replaced", "release_date"), never), F.lit(0))
+    known = F.when(F.col("arrived").isNotNull(), F.col("value")).otherwise(0)
+    nothing = F.lit(0).cast("long")
+
+    def change(day, by, final=nothing):
+        return F.struct(day.alias("days_after"), by.cast("long").alias("known"), final.cast("long").alias("final"))
+
+    month = F.trunc("release_date", "month").alias("month")
+    changes = versions.select(
+        month,
+        F.inline(
+            F.array(
+                change(F.coalesce(shown, F.lit(0)), known),
+                change(hidden, -known),
+                change(F.lit(0), nothing, F.when(F.col("last"), F.col("value")).otherwise(0)),
+            )
+        ),
+    ).where(F.col("days_after") <= max_days)
+    days = F.explode(F.sequence(F.lit(0), F.lit(max_days))).alias("days_after")
+    months = purchase.where("release_date is not null").select(month).distinct()
+    grid = months.select("month", days, nothing.alias("known"), nothing.alias("final"))
+    sums = changes.unionByName(grid).groupBy("month", "days_after").agg(F.sum("known").alias("known"), F.sum("final").alias("final"))
+    whole = Window.partitionBy("month")
+    rows = sums.select(
+        "month",
+        "days_after",
+        cents_to_amount(F.sum("known").over(whole.orderBy("days_after"))).alias("gmv_known"),
+        cents_to_amount(F.sum("final").over(whole)).alias("gmv_final"),
+    )
+    return rows.withColumn("settled", F.try_divide("gmv_known", "gmv_final"))
+
+
 def subsidiary_text_variants(spark: SparkSession, root: str) -> DataFrame:
     """Stored status and subsidiary texts that are a known code but for case or white space."""
     parts = []

@@ -8,6 +8,7 @@ from changelake.testing import compare
 CASES = {
     "gmv_reconciliation": (audits.gmv_reconciliation, audits.GMV_RECONCILIATION_SQL),
     "buyer_cohort_retention": (audits.buyer_cohort_retention, audits.BUYER_COHORT_RETENTION_SQL),
+    "gmv_settlement": (audits.gmv_settlement, audits.GMV_SETTLEMENT_SQL),
     "latest_purchase": (silver.latest_purchase, silver.LATEST_PURCHASE_SQL),
     "latest_product_item": (silver.latest_product_item, silver.LATEST_PRODUCT_ITEM_SQL),
     "latest_extra_info": (silver.latest_extra_info, silver.LATEST_EXTRA_INFO_SQL),
@@ -91,7 +92,7 @@ CASES = {
 
 # The odd table set (NULLs, repeated rows and keys) runs the reductions, joins and gold rules.
 ODD_CASES = [
-    "gmv_reconciliation", "buyer_cohort_retention", "producer_consistency", "join_product_item",
+    "gmv_reconciliation", "buyer_cohort_retention", "gmv_settlement", "producer_consistency", "join_product_item",
     "latest_purchase", "latest_product_item", "latest_extra_info", "latest_cross_partition", "purchase_clean",
     "daily_gmv", "daily_gmv_lifecycle_order", "daily_gmv_unique_purchase", "monthly_gmv_by_subsidiary",
     "quarantine", "fault_detection", "status_transitions", "purchase_history_scd2", "purchase_change_feed",
