@@ -15,7 +15,6 @@ from changelake.jobs.gold import DAILY_GMV_SQL, PAID_SQL, daily_gmv_sql
 from changelake.jobs.silver import PURCHASE_CLEAN_SQL
 from changelake.plans import gold as gold_plan
 from changelake.plans import pipeline
-from changelake.schemas import LOG_KEYS
 from changelake.session import work_dir
 from changelake.sources.csv_logs import read_csv_log, write_csv_log
 from changelake.sources.landing import land_by_arrival_date
@@ -134,7 +133,7 @@ def bronze_partitioned_landing(spark: SparkSession, root: str, landed_through=LA
     bronze = bronze or work_dir(spark, "bronze")
     appended = {}
     for name, df in base.logs(spark, root).items():
-        appended[name] = land_by_arrival_date(df, f"{bronze}/{name}", schemas.LOGS[name], LOG_KEYS[name], landed_through)
+        appended[name] = land_by_arrival_date(df, f"{bronze}/{name}", schemas.LOGS[name], landed_through)
     return appended["purchase"]
 
 

@@ -71,17 +71,9 @@ def number_versions(
 
 
 def distinct_versions(df: DataFrame, keys: list[str], ts: str = ARRIVAL_TS) -> tuple[DataFrame, Window]:
-    """Drop exact duplicate rows within each key, keeping versions in oldest-first order.
+    """Rows without exact duplicates, and the window of each key's versions, oldest first.
 
-    Duplicates sort next to each other under the full version order, so each row is compared with
-    its predecessor instead of grouping on every column: one shuffle on the key serves both the
-    de-duplication and any later window over the same key and order, which is returned with it.
+    Duplicates are combined before anything is moved to its key, so that a record delivered over and
+    over reaches its window once per version.
     """
-    order = version_order(df, keys, ts, newest_first=False)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    body = F.struct(*[c for c in df.columns if c not in keys])
-    prev = F.lag(body).over(w)
-    kept = df.withColumn("__prev_same", prev.isNotNull() & (prev == body)).where(
-        ~F.col("__prev_same")
-    ).drop("__prev_same")
-    return kept, w
+    return df.dropDuplicates(), Window.partitionBy(*keys).orderBy(*version_order(df, keys, ts, newest_first=False))

@@ -10,19 +10,13 @@ from changelake.functions.dates import as_date
 from changelake.session import reliable_checkpoint
 from changelake.sources.partitions import written_dates
 
-# Files per arrival date: rows of one day are spread over this many writers by key hash, so a
-# peak day (many times the usual volume) is not written by a single task.
-FILES_PER_DATE = 8
-
 
 def land_by_arrival_date(
     log: DataFrame,
     path: str,
     schema: StructType,
-    keys: list[str],
     landed_through=None,
     by: str = "transaction_date",
-    files_per_date: int = FILES_PER_DATE,
 ) -> DataFrame:
     """Append rows of arrival dates not yet landed; return the rows appended.
 
@@ -31,14 +25,17 @@ def land_by_arrival_date(
     partition. Landed partitions are never rewritten.
     """
     spark = log.sparkSession
-    present = written_dates(spark, path, by, schema)
+    # One row per landed date: bounded by the calendar, not by the data. Fixed before dates are added.
+    present = reliable_checkpoint(written_dates(spark, path, by, schema))
     if landed_through is None:
         bound = present.agg(F.max(by).alias("m")).scalar()
     else:
         bound = F.lit(as_date(landed_through))
-    fresh = log.where(F.col(by).isNull() | F.coalesce(F.col(by) > bound, F.lit(True)))
-    # One row per landed date: bounded by the calendar, not by the data.
-    new_rows = reliable_checkpoint(fresh.join(F.broadcast(present), fresh[by].eqNullSafe(present[by]), "left_anti"))
-    spread = F.pmod(F.xxhash64(*keys), F.lit(files_per_date))
-    new_rows.repartition(F.col(by), spread).write.mode("append").partitionBy(by).parquet(path)
-    return new_rows
+
+    def unlanded(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(present), rows[by].eqNullSafe(present[by]), "left_anti")
+
+    fresh = unlanded(log.where(F.col(by).isNull() | F.coalesce(F.col(by) > bound, F.lit(True))))
+    # Rebalancing gives a day as many writers as its size calls for.
+    fresh.hint("rebalance", F.col(by)).write.mode("append").partitionBy(by).parquet(path)
+    return unlanded(spark.read.schema(schema).parquet(path)).select(*log.columns)

@@ -108,10 +108,10 @@ def test_csv_malformed_value_fails(spark, tmp_path):
 def test_bronze_landing_appends_new_dates_once(spark, small_root, tmp_path):
     p = read_table(spark, small_root, "purchase")
     bronze = str(tmp_path / "bronze")
-    first = land_by_arrival_date(p, bronze, schemas.PURCHASE, schemas.PURCHASE_KEY, "2026-06-30")
+    first = land_by_arrival_date(p, bronze, schemas.PURCHASE, "2026-06-30")
     expected = p.where("transaction_date IS NULL OR transaction_date > DATE '2026-06-30'").count()
     assert first.count() == expected
-    assert land_by_arrival_date(p, bronze, schemas.PURCHASE, schemas.PURCHASE_KEY).count() == 0
+    assert land_by_arrival_date(p, bronze, schemas.PURCHASE).count() == 0
     assert os.path.isdir(os.path.join(bronze, "transaction_date=__HIVE_DEFAULT_PARTITION__")) == (
         p.where("transaction_date IS NULL").count() > 0
     )
