@@ -1,10 +1,11 @@
 """Benchmark items that occur in training texts, found even where words were changed.
 
-Seeds are runs of three words from a test item. How many texts hold each seed is counted over the
-whole corpus, and the rarer half of an item's seeds (ties included, so an item that is copied very
-often keeps all of them) leads to the places of a text that may hold the item. There a Smith-Waterman
-alignment of words, ignoring case and punctuation, scores the likeness: 1 for a full copy, less for
-each word that was changed, added or left out.
+A Smith-Waterman alignment of words, ignoring case and punctuation, scores the likeness: 1 for a full
+copy, less for each word that was changed, added or left out. Where to align is found by seeds: two
+neighbouring words of an item that a text holds side by side or with one word between them. However
+its edits are spread, a passage that reaches the least similarity keeps a known number of its item's
+seeds (see ``seeds_left``). So an item can do without its most frequent seeds, counted over the whole
+corpus, and only places that hold enough of the others are aligned; no passage is lost by that.
 
 Items are taken in blocks of bounded size, each compared with all texts, so that what travels to the
 tasks does not grow with the benchmark.
@@ -23,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.text_arrays import BARE_WORDS, HashTable, RangeHash, Words, text_bytes, text_slices
+from changelake.llm.text_arrays import BARE_WORDS, HashTable, Words, text_bytes, text_slices
 
-SEED_WORDS = 3
+LEAST_WORDS = 3
 BLOCK_ITEMS = 10_000
 LEAST_SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Cells of one alignment step; bounds memory where a text has very many places to look at.
 STEP_CELLS = 1 << 20
+_FIRST = np.uint64(0x9E3779B97F4A7C15)
 
 MATCH_TYPE = "array<struct<item_id: bigint, similarity: double, first_word: int, last_word: int>>"
 _MATCH_ARROW = pa.list_(
@@ -44,6 +46,17 @@ def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(fold_case=True), words.rows
 
 
+def seeds_left(sizes: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """How many seeds of an item of so many words a passage with at least this alignment score holds.
+
+    Take an alignment with P seeds. Each other step from one matched word to the next either skips words
+    of the item (A steps, each costs 1 and a word) or has two more words in the text (B steps, each costs
+    2). That matches A + B + P + 1 words, so the score is at most A + 2P + 2, and 2A + B + P + 1 words
+    must fit into the item. Hence 3P >= 2 * score - size - 3.
+    """
+    return -((sizes + 3 - 2 * score) // 3)
+
+
 @dataclass
 class Benchmark:
     """The words of test items, and the seeds that lead to them."""
@@ -51,51 +64,83 @@ class Benchmark:
     ids: list
     words: np.ndarray
     rows: np.ndarray
+    least: float
 
     def __post_init__(self):
-        grams = RangeHash(self.words).windows(SEED_WORDS)
-        item = np.searchsorted(self.rows, np.arange(len(grams)), side="right") - 1
-        whole = np.flatnonzero(np.arange(len(grams)) + SEED_WORDS <= self.rows[item + 1])
-        self.keep(whole, item[whole], grams[whole])
-
-    def keep(self, at: np.ndarray, item: np.ndarray, grams: np.ndarray) -> None:
-        self.at, self.item, self.grams = at, item, grams
-        keys, self.key_of = np.unique(grams, return_inverse=True)
+        self.sizes = np.diff(self.rows)
+        score = np.maximum(1, np.ceil(MATCH * self.sizes * self.least - 1e-9)).astype(np.int64)
+        # As many words can a passage have besides those of the item.
+        self.slack = np.maximum(0, MATCH * self.sizes - score)
+        self.need = seeds_left(self.sizes, score)
+        # A passage may hold no pair of a very short item; there each word is a seed.
+        single = self.need < 1
+        self.need[single] = -(-score[single] // MATCH)
+        self.singles = bool((single & (self.sizes >= LEAST_WORDS)).any())
+        at = np.arange(len(self.words))
+        item = np.searchsorted(self.rows, at, side="right") - 1
+        seeds = np.where(single[item], self.words, self.words * _FIRST + np.append(self.words[1:], self.words[:1]))
+        whole = (self.sizes[item] >= LEAST_WORDS) & (single[item] | (at + 1 < self.rows[item + 1]))
+        self.keep(at[whole], item[whole], seeds[whole])
+
+    def keep(self, at: np.ndarray, item: np.ndarray, seeds: np.ndarray) -> None:
+        self.at, self.item, self.seeds = at, item, seeds
+        keys, self.key_of = np.unique(seeds, return_inverse=True)
         self.table = HashTable(keys)
         # The seeds of each key, by key.
         self.by_key = np.argsort(self.key_of, kind="stable")
         self.key_bounds = np.searchsorted(self.key_of[self.by_key], np.arange(len(keys) + 1))
 
     def keep_rare(self, texts_with: np.ndarray) -> None:
-        """Keep the rarer half of each item's seeds, given how many texts hold each key."""
-        seen = texts_with[self.key_of]
-        rare = np.zeros(len(seen), bool)
-        for item in np.unique(self.item):
-            own = np.flatnonzero(self.item == item)
-            rare[own] = seen[own] <= np.median(seen[own])
-        self.keep(self.at[rare], self.item[rare], self.grams[rare])
+        """Drop the most frequent seeds of each item, half as many as every passage holds."""
+        order = np.lexsort((-texts_with[self.key_of], self.item))
+        item = self.item[order]
+        nth = np.arange(len(item)) - np.searchsorted(item, item)
+        rare = np.sort(order[nth >= self.need[item] // 2])
+        self.need = self.need - self.need // 2
+        self.keep(self.at[rare], self.item[rare], self.seeds[rare])
 
     def hits(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where texts hold a seed: text, word position, key."""
-        at, key = self.table.find(RangeHash(words).windows(SEED_WORDS))
-        row = np.searchsorted(rows, at, side="right") - 1
-        whole = at + SEED_WORDS <= rows[row + 1]
-        return row[whole], at[whole], key[whole]
+        """Where texts hold a seed: text, word position, key; in the order of texts."""
+        found = []
+        first = words * _FIRST
+        for ahead in (0, 1, 2) if self.singles else (1, 2):
+            at, key = self.table.find(first[:-ahead] + words[ahead:] if ahead else words)
+            row = np.searchsorted(rows, at, side="right") - 1
+            whole = at + ahead < rows[row + 1]
+            found.append((row[whole], at[whole], key[whole]))
+        row, at, key = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        order = np.argsort(at, kind="stable")
+        return row[order], at[order], key[order]
 
     def places(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Places to align, as (text, item, first word, end word); overlapping ones are merged."""
         row, at, key = self.hits(words, rows)
         times = np.diff(self.key_bounds)[key]
+        # Whole texts at a time, as frequent seeds can lead to very many items.
+        step = np.cumsum(times)[np.searchsorted(row, row, side="right") - 1] // STEP_CELLS
+        cuts = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
+        parts = [self._dense(rows, row[a:b], at[a:b], key[a:b], times[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return np.concatenate([np.zeros((0, 4), np.int64), *parts])
+
+    def _dense(self, rows: np.ndarray, row: np.ndarray, at: np.ndarray, key: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The places around hits that are followed by enough others of their item."""
         of = np.repeat(np.arange(len(key)), times)
         nth = np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
         seed = self.by_key[self.key_bounds[key[of]] + nth]
-        item, size = self.item[seed], np.diff(self.rows)[self.item[seed]]
-        begin = at[of] - (self.at[seed] - self.rows[item])
-        first = np.maximum(begin - size // 4 - 2, rows[row[of]])
-        end = np.minimum(begin + size + size // 4 + 2, rows[row[of] + 1])
-        order = np.lexsort((first, item, row[of]))
+        order = np.lexsort((at[of], self.item[seed], row[of]))
+        of, seed = of[order], seed[order]
+        item, row, at = self.item[seed], row[of], at[of]
+        last = np.arange(len(of)) + self.need[item] - 1
+        inside = np.minimum(last, len(of) - 1)
+        reach = self.sizes[item] + self.slack[item]
+        dense = (last == inside) & (row[inside] == row) & (item[inside] == item) & (at[inside] - at < reach)
+        item, row, at, seed = item[dense], row[dense], at[dense], seed[dense]
+        begin = at - (self.at[seed] - self.rows[item])
+        first = np.maximum(begin - self.slack[item], rows[row])
+        end = np.minimum(begin + self.sizes[item] + self.slack[item], rows[row + 1])
+        order = np.lexsort((first, item, row))
         merged: list[list[int]] = []
-        for place in zip(row[of][order].tolist(), item[order].tolist(), first[order].tolist(), end[order].tolist(), strict=True):
+        for place in zip(row[order].tolist(), item[order].tolist(), first[order].tolist(), end[order].tolist(), strict=True):
             if merged and merged[-1][:2] == list(place[:2]) and place[2] <= merged[-1][3]:
                 merged[-1][3] = max(merged[-1][3], place[3])
             else:
@@ -170,11 +215,11 @@ def _matches(column: pa.Array, bench: Benchmark, least: float) -> list[list[dict
     return out
 
 
-def _benchmarks(items: DataFrame, item_id: str, text: str) -> Iterator[Benchmark]:
+def _benchmarks(items: DataFrame, item_id: str, text: str, least: float) -> Iterator[Benchmark]:
     """The test items in blocks of bounded size."""
 
     def block(rows: list) -> Benchmark:
-        return Benchmark([r[0] for r in rows], *_word_hashes(pa.array([r[1] for r in rows], pa.string())))
+        return Benchmark([r[0] for r in rows], *_word_hashes(pa.array([r[1] for r in rows], pa.string())), least)
 
     rows: list = []
     for row in items.select(F.col(f"`{item_id}`").cast("long"), F.col(f"`{text}`").cast("string")).toLocalIterator():
@@ -220,7 +265,7 @@ def mark_contamination(
     """
     spark = docs.sparkSession
     marks = []
-    for bench in _benchmarks(items, item_id, item_text):
+    for bench in _benchmarks(items, item_id, item_text, least):
         bench.keep_rare(_texts_with(docs.select(F.col(f"`{text}`").alias("text")), bench))
         shared = spark.sparkContext.broadcast(bench)
 

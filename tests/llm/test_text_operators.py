@@ -168,6 +168,28 @@ def test_edited_benchmark_items_are_found(spark):
     assert found == {1: [(0, 50)], 2: [(2, 0)], 3: [], 4: [], 5: []}
 
 
+def test_benchmark_items_are_found_however_edits_are_spread(spark):
+    # Made-up items and edited copies of them, among texts of the same words.
+    rng = random.Random(11)
+    items = [words(rng, n, 3000) for n in (30, 30, 11, 40, 3)]
+    change = lambda item, places: [f"new{i}" if i in places else w for i, w in enumerate(item)]
+    copies = {
+        1: (0, change(items[0], {4, 9, 14, 19, 24}), 45 / 60),
+        2: (1, change(items[1], set(range(3, 30, 4))), 39 / 60),
+        3: (2, change(items[2], {2, 5, 8}), 13 / 22),
+        4: (3, [w for i, word in enumerate(items[3]) for w in (word, f"more{i}")], 41 / 80),
+        5: (4, change(items[4], {1}), 3 / 6),
+        6: (0, items[0], 1.0),
+    }
+    docs = [(k, " ".join([*words(rng, 70, 3000), *copy, *words(rng, 70, 3000)])) for k, (_, copy, _) in copies.items()]
+    marked = mark_contamination(
+        spark.createDataFrame(docs, "doc_id int, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string"),
+    )
+    found = {r["doc_id"]: {m["item_id"]: m["similarity"] for m in r["contamination"]} for r in marked.collect()}
+    assert found == {k: {item: pytest.approx(similarity)} for k, (item, _, similarity) in copies.items()}
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up words: "vile" stems mark the texts labelled toxic.
     rng = random.Random(6)
