@@ -27,9 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    surplus = stored(link_near_duplicates(docs).where("not kept").select("doc_id"), "surplus-documents")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so rows that share an id or have none are compared too.
+    """
+    # Stored, as the numbers could differ if they were given out again.
+    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = link_near_duplicates(numbered, key="row").select("row", "group_id").join(numbered.select("row", "doc_id"), "row")
+    groups = stored(groups, "document-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.groupBy("group_id").agg(F.min(order)["row"].alias("first"))
+    surplus = groups.join(first, "group_id").where("row != first").select("row")
+    return numbered.join(surplus, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

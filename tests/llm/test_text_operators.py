@@ -23,6 +23,7 @@ from changelake.llm.suffix_dedup import blind_trie_order, drop_repeated_bytes
 from changelake.llm.tokenize import RANK_FILE, Codec, decode_tokens, encode_texts, token_digests
 from changelake.llm.toxicity import fit_toxicity, score_toxicity
 from changelake.llm.warc import normalise_archives, payload_digest, read_records, write_archives
+from corpus_pipeline import cut_repeated_passages, drop_near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -101,6 +102,17 @@ def test_near_duplicates_match_brute_force(spark, texts):
         assert found[key]["kept"] == (found[key]["group_id"] == key)
 
 
+def test_repeated_rows_keep_one_whole_text(spark):
+    rng = random.Random(12)
+    twice, unnamed, one, other, late = (" ".join(words(rng, 80, 10**6)) for _ in range(5))
+    # Ids 3 and 4 stand for two texts each, one of which repeats that of a smaller id.
+    rows = [(9, late), (1, twice), (1, twice), (None, unnamed), (None, unnamed), (2, one), (3, one), (3, other), (4, late), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    left = cut_repeated_passages(spark, drop_near_duplicates(spark, docs, ""), "").collect()
+    wanted = [(1, twice), (None, unnamed), (2, one), (3, other), (4, late), (5, "")]
+    assert Counter((r["doc_id"], r["text"]) for r in left) == Counter(wanted)
+
+
 def test_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 8))
