@@ -8,9 +8,11 @@ left can hold a nearer example: results equal those of comparing with every exam
 ``score_toxicity`` gives each text the votes of its nearest examples, weighted by cosine, and the
 examples themselves as evidence. Only the text is an input of a score.
 
-Limits: ``fit_toxicity`` learns from at most ``max_examples`` labelled rows, a uniform choice by hash
-of the text, and at most ``max_terms`` terms; this bounds what is sent to each task. Scoring covers
-every text whole.
+Terms are counted over all labelled rows, so more of them teach rarer terms.
+
+Limits: ``fit_toxicity`` keeps at most ``max_examples`` examples that hold a learned term, a uniform
+choice by hash of the text, and at most ``max_terms`` terms; this bounds what is sent to each task.
+Scoring covers every text whole.
 
 Defined results: a null, empty or term-free text gets the share of toxic rows among labelled examples
 without such terms; rows without text or label teach nothing; without any label all scores are 0;
@@ -26,17 +28,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.llm.repeats import stored
 from changelake.llm.text_arrays import BARE_WORDS, SLICE_BYTES, HashTable, RangeHash, Words, byte_codes, mix
 from changelake.llm.text_arrays import LOWER, text_bytes, text_slices
-from changelake.session import work_dir
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4_096
+MAX_TERMS = 1 << 16
 BLOCK = 64
 NEIGHBOURS = 15
 TOXIC_SCORE = 0.7
 # Log-likelihood ratio from which a term is taken to go with the label (by chance: 1 in 5 million).
 LEAST_EVIDENCE = 26.0
+# The same for terms that most often stand in toxic rows: where one row in ten is toxic, three toxic
+# rows and no other are enough.
+RARE_EVIDENCE = 13.0
 # Weight of the base rate against the neighbours' cosines.
 BASE_WEIGHT = 0.5
 # Beginnings of so many bytes are terms too: they catch endings that the labelled rows do not show.
@@ -154,14 +159,8 @@ def fit_toxicity(
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from rows with a text and a 0/1 label."""
-    spark = labelled.sparkSession
-    path = work_dir(spark, "toxicity-examples")
-    rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{toxic}`").cast("int").alias("toxic"))
-    chosen = rows.dropna().withColumn("place", F.xxhash64("text")).orderBy("place", "toxic").limit(max_examples)
-    chosen.repartition(spark.sparkContext.defaultParallelism).write.parquet(path)
-    examples = spark.read.parquet(path)
-
-    n = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{toxic}`").cast("int").alias("toxic")).dropna()
+    n = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     bad, other = n.get(1, 0), n.get(0, 0)
     part = lambda seen, of: F.when(seen > 0, seen * F.log(seen / (of / F.lit(float(bad + other or 1)) * F.col("both"))))
     ratio = sum(
@@ -169,11 +168,11 @@ def fit_toxicity(
         F.lit(0.0),
     )
     told = (
-        _term_counts(examples)
+        _term_counts(rows)
         .withColumn("both", F.col("toxic") + F.col("other"))
         .where(F.col("toxic") * float(other) > F.col("other") * float(bad))
         .withColumn("evidence", 2 * ratio)
-        .where(F.col("evidence") >= LEAST_EVIDENCE)
+        .where((F.col("evidence") >= LEAST_EVIDENCE) | (F.col("evidence") >= RARE_EVIDENCE) & (F.col("toxic") > F.col("other")))
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
         .collect()
@@ -192,13 +191,15 @@ def fit_toxicity(
             out += [{"terms": at[a:b], "weights": weight[a:b]} for a, b in zip(cuts, cuts[1:], strict=False)]
         return pa.array(out, pa.struct([("terms", pa.list_(pa.int32())), ("weights", pa.list_(pa.float64()))]))
 
-    vectors = examples.select("place", "toxic", vector("text").alias("v"))
-    # Filtered here, as Spark would run the function once more for a filter on what it returns.
-    held = [r for r in vectors.select("place", "toxic", "v.terms", "v.weights").collect() if r["terms"]]
+    # Stored, as Spark would run the function once more for a filter on what it returns.
+    vectors = stored(rows.select(F.xxhash64("text").alias("place"), "toxic", vector("text").alias("v")), "toxicity-examples")
+    telling = vectors.select("place", "toxic", "v.*").where(F.size("terms") > 0)
+    seen = {r["toxic"]: r["count"] for r in telling.groupBy("toxic").count().collect()}
+    held = telling.orderBy("place", "toxic").limit(max_examples).collect()
     # Examples of like terms share blocks, which keeps the blocks' bounds close.
     held.sort(key=lambda r: (max(zip(r["weights"], r["terms"], strict=True))[1], r["place"]))
     labels = np.array([r["toxic"] for r in held], np.int64)
-    rest = bad + other - len(held)
+    rest = bad + other - sum(seen.values())
     return ToxicityModel(
         terms,
         idf,
@@ -206,7 +207,7 @@ def fit_toxicity(
         np.array([t for r in held for t in r["terms"]], np.int64),
         np.array([w for r in held for w in r["weights"]], float),
         labels,
-        float((bad - labels.sum()) / rest) if rest else 0.0,
+        float((bad - seen.get(1, 0)) / rest) if rest else 0.0,
     )
 
 

@@ -216,6 +216,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r["score"] for r in score_toxicity(docs, unlabelled).collect()} == {0.0}
 
 
+def test_rare_toxic_words_are_learned(spark):
+    # Made-up words: each of ten marks the texts labelled toxic, and only four of them.
+    rng = random.Random(8)
+    marks = [letter * 3 + "mark" for letter in "abcdefghij"]
+    rows = [(" ".join([*words(rng, 40), *([marks[i // 10 % 10]] if i % 10 == 0 else [])]), int(i % 10 == 0)) for i in range(400)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    fresh = [(" ".join([*words(rng, 40), *mark]), int(bool(mark))) for mark in [[m] for m in marks] + [[]] * 30]
+    scored = score_toxicity(spark.createDataFrame(fresh, "text string, wanted int"), model).collect()
+    assert [r["predicted"] for r in scored] == [r["wanted"] for r in scored]
+
+
 def test_language_model_beats_word_frequencies(spark, texts):
     docs = spark.createDataFrame([(k, t) for k, t in texts if k != 50], "doc_id int, text string")
     scores = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
