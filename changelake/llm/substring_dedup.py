@@ -1,8 +1,8 @@
-"""Remove word passages that repeat anywhere in the corpus, by a compacted de Bruijn graph of its texts.
+"""Remove word passages that repeat anywhere in the corpus, by a sparse graph of its texts.
 
 The graph's nodes are runs of 12 words that stand out by their hash, its edges the stretches of up to
 58 words around them. Edges that repeat, and nodes that do not branch, are repeated passages as they
-are; a join on source coordinates compacts neighbouring ones into maximal paths. At branching nodes
+are; the words that they cover are marked text by text, where passages may overlap. At branching nodes
 the stretches are fetched from their source coordinates and every passage in them is compared, which
 settles to the word where a repeated span ends.
 
