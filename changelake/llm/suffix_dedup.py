@@ -4,7 +4,8 @@ Suffixes are sorted from anchors only (see ``repeats``): equal strings of 400 by
 and suffixes with unlike anchors share no such string. Stretches around an anchor that are equal by hash
 repeat as they are. The other suffixes of one anchor, and the bytes before it read backwards, are put in
 order by a deep-shallow sort: a multikey quicksort over eight-byte symbols to a shallow depth, then a
-blind trie for each group that is still tied. The common prefixes of neighbours then say, for every distance from the anchor, which strings are the same.
+blind trie for each group that is still tied. The common prefixes of
+neighbours then say, for every distance from the anchor, which strings are the same.
 
 Texts count as UTF-8 bytes and strings never cross texts. Every byte that a repeated string covers
 goes, in all copies; strings are judged on the input, not on what is left.
