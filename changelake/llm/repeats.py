@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.text_arrays import PLAIN_WORDS, RangeHash, Words, byte_codes, mix, text_bytes, text_slices
+from changelake.llm.text_arrays import PLAIN_WORDS, RangeHash, Words, byte_codes, mix, strong_hashes, text_bytes, text_slices
 from changelake.session import work_dir
 
 BATCH_BYTES = "4m"
@@ -80,7 +80,7 @@ def anchors(codes: np.ndarray, rows: np.ndarray, rule: Passages) -> tuple[np.nda
     row = np.searchsorted(rows, at, side="right") - 1
     first = np.maximum(rows[row], at - rule.reach)
     end = np.minimum(rows[row + 1], at + rule.window)
-    edges = mix(ranges.of(first, end) + mix((at - first).astype(np.uint64)) + (end - at).astype(np.uint64))
+    edges = mix(strong_hashes(codes, first, end) + mix((at - first).astype(np.uint64)) + (end - at).astype(np.uint64))
     return row, at - rows[row], grams[at], edges
 
 

@@ -12,8 +12,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 21
+# Words beyond this many bytes get a hash of their own.
+LONG_WORD = 32
 
 # White space of the plain word rule [^\x20\x09-\x0D]+.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -41,7 +44,11 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class RangeHash:
-    """64-bit hashes of any ranges of a symbol array, after one pass over it."""
+    """64-bit hashes of any ranges of a symbol array, after one pass over it.
+
+    Sums of powers modulo 2^64: some texts built on purpose, of hundreds of symbols, hash alike. Use
+    ``strong_hashes`` where long ranges must be told apart.
+    """
 
     def __init__(self, codes: np.ndarray):
         self.sums = np.zeros(len(codes) + 1, np.uint64)
@@ -63,6 +70,28 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODES[data]
 
 
+def strong_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges, each from all its bytes at once."""
+    size, data = symbols.itemsize, memoryview(np.ascontiguousarray(symbols)).cast("B")
+    spans = zip((starts * size).tolist(), (ends * size).tolist(), strict=True)
+    return np.fromiter((xxh3_64_intdigest(data[a:b]) for a, b in spans), np.uint64, len(starts))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges of bytes: quick for short ones, sound for long ones."""
+    hashes = mix(RangeHash(byte_codes(data)).of(starts, ends))
+    long = np.flatnonzero(ends - starts > LONG_WORD)
+    if len(long):
+        hashes[long] = strong_hashes(data, starts[long], ends[long])
+    return hashes
+
+
+def text_keys(column: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text of a column; null counts as empty."""
+    data, offsets = text_bytes(column)
+    return span_hashes(data, offsets[:-1], offsets[1:])
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -129,8 +158,7 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
-        codes = byte_codes(LOWER[self.data] if fold_case else self.data)
-        return mix(RangeHash(codes).of(self.starts, self.ends))
+        return span_hashes(LOWER[self.data] if fold_case else self.data, self.starts, self.ends)
 
 
 def to_arrow(schema: pa.Schema, **columns) -> pa.RecordBatch:
