@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,8 +12,13 @@ from changelake import schemas
 from changelake.functions.money import cents, cents_to_amount
 from changelake.jobs import base
 from changelake.jobs.gold import PAID_SQL
-from changelake.jobs.silver import LATEST_PURCHASE_SQL, PURCHASE_ORDER_SQL
+from changelake.jobs.silver import LATEST_PURCHASE_SQL, PURCHASE_CLEAN_SQL, PURCHASE_ORDER_SQL
+from changelake.operators.aggregates import total_of
 from changelake.operators.latest import latest_by_key
+from changelake.plans.gold import GMV_INPUT, daily_gmv
+from changelake.session import reliable_checkpoint
+
+log = logging.getLogger(__name__)
 
 # Any Unicode white space, also within a text.
 _SPACES = r"[\s\x85\p{Z}]+"
@@ -77,7 +83,8 @@ def _totals() -> list:
 def gmv_reconciliation(spark: SparkSession, root: str, start=base.PERIOD_START, end=None) -> DataFrame:
     """Why each purchase log row does or does not count in GMV, per lake partition and outcome.
 
-    Superseded rows are all rows less the latest ones, so the log is never joined with itself.
+    Superseded rows are all rows less the latest ones, so the log is never joined with itself. A difference
+    between the counted value and the total of daily GMV is logged as an error.
     """
     purchase = base.table(spark, root, "purchase")
     released, status = F.col("release_date"), F.col("purchase_status")
@@ -96,7 +103,12 @@ def gmv_reconciliation(spark: SparkSession, root: str, start=base.PERIOD_START,
     landed = purchase.groupBy("purchase_partition").agg(*_totals())
     left = landed.unionByName(current.select("purchase_partition", *((-F.col(c)).alias(c) for c in sums)))
     superseded = left.groupBy("purchase_partition").agg(*(F.sum(c).alias(c) for c in sums)).where("row_count > 0")
-    rows = current.unionByName(superseded.withColumn("outcome", F.lit("superseded")))
+    rows = reliable_checkpoint(current.unionByName(superseded.withColumn("outcome", F.lit("superseded"))))
+    gmv = daily_gmv(base.silver(spark, root, columns=GMV_INPUT), start, end)
+    published = total_of(gmv, F.coalesce(F.sum(cents("gmv")), F.lit(0)))
+    gap = rows.where("outcome = 'counted'").agg(F.coalesce(F.sum("value"), F.lit(0)) - published).first()[0]
+    if gap:
+        log.error("counted value differs from daily GMV by %s cents", gap)
     return rows.select("purchase_partition", "outcome", "row_count", cents_to_amount("value").alias("value"), "no_value")
 
 
@@ -175,6 +187,74 @@ def gmv_settlement(spark: SparkSession, root: str, max_days: int = 30) -> DataFr
     return rows.withColumn("settled", F.try_divide("gmv_known", "gmv_final"))
 
 
+REVERSAL_TIMING_SQL = """
+WITH r AS (SELECT purchase_id, purchase_status AS s, transaction_datetime AS t FROM purchase WHERE transaction_datetime IS NOT NULL),
+a AS (SELECT purchase_id, MIN(t) AS t FROM r WHERE s = 'APROVADA' GROUP BY 1),
+b AS (SELECT a.purchase_id, MIN(r.t) AS t FROM a JOIN r USING (purchase_id)
+      WHERE r.s IN ('REEMBOLSADA', 'CANCELADA') AND r.t >= a.t GROUP BY 1),
+h AS (SELECT date_diff('day', a.t::DATE, COALESCE(b.t, (SELECT MAX(t) FROM r))::DATE) AS days, b.t IS NOT NULL AS back
+      FROM a LEFT JOIN b USING (purchase_id)),
+d AS (SELECT days, COUNT(*) FILTER (back) AS reversed, SUM(COUNT(*)) OVER (ORDER BY days DESC) AS at_risk FROM h GROUP BY 1)
+SELECT days::INTEGER AS days, at_risk::BIGINT AS at_risk, reversed, product(1 - reversed / at_risk) OVER (ORDER BY days) AS kept_share
+FROM d WHERE reversed > 0
+"""
+
+PRODUCT_CROSS_SELL_SQL = f"""
+WITH b AS (SELECT DISTINCT buyer_id, product_id FROM ({PURCHASE_CLEAN_SQL})
+           WHERE {PAID_SQL} AND buyer_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS buyers FROM b GROUP BY 1),
+p AS (SELECT x.product_id, y.product_id AS other_product_id, COUNT(*) AS common_buyers
+      FROM b x JOIN b y ON x.buyer_id = y.buyer_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT p.product_id, other_product_id, n.buyers, m.buyers AS other_buyers, common_buyers,
+       common_buyers * (SELECT COUNT(DISTINCT buyer_id) FROM b) / (n.buyers * m.buyers) AS lift
+FROM p JOIN n ON p.product_id = n.product_id JOIN n m ON other_product_id = m.product_id
+"""
+
+# A buyer with more products than this meets itself in several tasks.
+BASKET_BLOCK = 1000
+
+
+def reversal_timing(spark: SparkSession, root: str) -> DataFrame:
+    """How long after approval purchases are refunded or cancelled, open ones counted as far as they are seen.
+
+    ``kept_share`` is the Kaplan-Meier estimate of purchases that last longer than ``days``.
+    """
+    status = F.col("purchase_status")
+    rows = base.table(spark, root, "purchase").where("transaction_datetime is not null")
+    approved = rows.where(status == schemas.APPROVED).groupBy("purchase_id").agg(F.min("transaction_datetime").alias("start"))
+    back = rows.where(status.isin(schemas.REFUNDED, schemas.CANCELLED)).select("purchase_id", "transaction_datetime")
+    ended = approved.join(back, "purchase_id").where("transaction_datetime >= start")
+    ended = ended.groupBy("purchase_id").agg(F.min("transaction_datetime").alias("end"))
+    seen = F.coalesce("end", total_of(rows, F.max("transaction_datetime")))
+    histories = approved.join(ended, "purchase_id", "left").select(F.datediff(seen, "start").alias("days"), F.col("end").isNotNull().alias("back"))
+    # One row per length, as many as the log has days at most.
+    lengths = histories.groupBy("days").agg(F.count("*").alias("n"), F.count_if("back").alias("reversed"))
+    lengths = lengths.withColumn("at_risk", F.sum("n").over(Window.orderBy(F.desc("days")))).where("reversed > 0")
+    kept = F.product(1 - F.col("reversed") / F.col("at_risk")).over(Window.orderBy("days"))
+    return lengths.select("days", "at_risk", "reversed", kept.alias("kept_share"))
+
+
+def product_cross_sell(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products with common buyers, and how much more often than by chance they have them."""
+    silver = base.silver(spark, root, columns=["buyer_id", "product_id", "release_date", "purchase_status"])
+    paid = silver.where(PAID_SQL).dropna(subset=["buyer_id", "product_id"])
+    baskets = reliable_checkpoint(paid.select("buyer_id", "product_id").distinct())
+    sizes = baskets.groupBy("buyer_id").agg(F.ceil(F.count("*") / BASKET_BLOCK).cast("int").alias("blocks"))
+    placed = baskets.join(sizes, "buyer_id")
+    one = placed.select("buyer_id", "product_id", F.pmod(F.hash("product_id"), "blocks").alias("block"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    other = placed.select("buyer_id", F.col("product_id").alias("other_product_id"), every)
+    pairs = one.join(other, ["buyer_id", "block"]).where("product_id < other_product_id")
+    pairs = pairs.groupBy("product_id", "other_product_id").agg(F.count("*").alias("common_buyers"))
+    buyers = baskets.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    others = buyers.select(F.col("product_id").alias("other_product_id"), F.col("buyers").alias("other_buyers"))
+    everyone = total_of(sizes, F.count("*"))
+    lift = F.col("common_buyers") * everyone / (F.col("buyers") * F.col("other_buyers"))
+    return pairs.join(buyers, "product_id").join(others, "other_product_id").select(
+        "product_id", "other_product_id", "buyers", "other_buyers", "common_buyers", lift.alias("lift")
+    )
+
+
 def subsidiary_text_variants(spark: SparkSession, root: str) -> DataFrame:
     """Stored status and subsidiary texts that are a known code but for case or white space."""
     parts = []

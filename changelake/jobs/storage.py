@@ -21,11 +21,11 @@ from changelake.sources.landing import land_by_arrival_date
 from changelake.sources.partitions import (
     date_span,
     read_partitions,
-    replace_partitions,
     write_missing_partitions as append_missing,
     write_partitions,
 )
 from changelake.sources.snapshots import publish, read_snapshot, write_snapshot
+from changelake.sources.versions import VersionedTable
 
 REPROCESS_START, REPROCESS_END = "2026-03-01", "2026-03-31"
 LANDED_THROUGH = "2026-06-30"
@@ -107,12 +107,17 @@ def write_missing_partitions(spark: SparkSession, root: str, gold: str | None =
     return append_missing(gmv, gold, listed=base.table(spark, root, "gold_partition"))
 
 
-def reprocess_partitions(spark: SparkSession, root: str, dates=None, gold: str | None = None) -> DataFrame:
+def gold_table(spark: SparkSession) -> VersionedTable:
+    """A new gold table with a partition for each date, in a work folder of its own."""
+    path = work_dir(spark, "gold")
+    return VersionedTable(spark, path.rpartition("/")[2].replace("-", "_"), path, schemas.DAILY_GMV, schemas.DAILY_GMV["date"])
+
+
+def reprocess_partitions(spark: SparkSession, root: str, dates=None, gold: VersionedTable | None = None) -> DataFrame:
     """Rebuild the chosen gold dates from current silver (default: March 2026)."""
-    gold = gold or work_dir(spark, "gold")
     wanted = dates if dates is not None else date_span(REPROCESS_START, REPROCESS_END)
     gmv = gold_plan.daily_gmv(base.silver(spark, root, columns=gold_plan.GMV_INPUT))
-    return replace_partitions(gmv, gold, wanted)
+    return pipeline.rebuild_dates(gmv, gold or gold_table(spark), wanted)
 
 
 def partitioned_read(spark: SparkSession, root: str, start=REPROCESS_START, end=REPROCESS_END,
@@ -155,8 +160,7 @@ def daily_gold_run(spark: SparkSession, root: str, day=None, gold: str | None =
 
 
 def late_backfill_run(spark: SparkSession, root: str, cutoff=BACKFILL_CUTOFF, start=base.PERIOD_START, end=None,
-                      gold: str | None = None) -> DataFrame:
+                      gold: VersionedTable | None = None) -> DataFrame:
     """Rebuild exactly the gold dates touched by rows that arrived at or after ``cutoff``."""
-    gold = gold or work_dir(spark, "gold")
-    return pipeline.backfill(base.logs(spark, root), gold, ntz_literal(cutoff), start,
-                             end if end is not None else base.period_end())
+    end = end if end is not None else base.period_end()
+    return pipeline.backfill(base.logs(spark, root), gold or gold_table(spark), ntz_literal(cutoff), start, end)

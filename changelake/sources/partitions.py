@@ -1,4 +1,4 @@
-"""Date-partitioned gold tables: write, skip already-written dates, replace chosen dates, read.
+"""Date-partitioned gold tables: write, skip already-written dates, read.
 
 Layout: ``<path>/<by>=<value>/part-*.parquet``. A date counts as written only when its partition
 holds rows; an empty directory left by a crashed writer is written again.
@@ -93,76 +93,38 @@ def write_missing_partitions(
     return new_rows
 
 
-def replace_partitions(
-    df: DataFrame,
-    path: str,
-    dates,
-    by: str = "date",
-    schema: StructType = DAILY_GMV,
-) -> DataFrame:
-    """Rebuild the partitions of ``dates`` from ``df``; return the rows now stored for them.
-
-    Requested dates with rows are replaced through dynamic partition overwrite, which leaves every
-    other partition untouched. Requested dates that lost all their rows are overwritten with an empty
-    partition, so they hold no rows and count as unwritten; dates that never had rows get none.
-    """
-    spark = df.sparkSession
-    wanted = _date_frame(spark, dates, by)
-    rows = reliable_checkpoint(df.join(F.broadcast(wanted), on=by, how="left_semi"))
-    (
-        rows.repartition(_writers(rows), F.col(by))
-        .sortWithinPartitions(by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(path)
-    )
-    stored = written_dates(spark, path, by, schema)
-    emptied = wanted.join(rows.select(by).distinct(), on=by, how="left_anti").join(stored, on=by, how="left_semi")
-    empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != by]))
-    for row in emptied.collect():
-        value = row[by]
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{by}={value}")
-    return rows.select(by, *[c for c in schema.fieldNames() if c != by])
-
-
 def list_partitions(spark: SparkSession, path: str, by: str = "date") -> DataFrame:
     """The partitions under ``path`` with the size of their data files and when the newest was written.
 
     Columns as ``missing_partitions`` takes them: ``partition_date``, ``written_at``, ``size_bytes``. A
     partition without data files has size 0 and the time its folder last changed. A missing root gives
-    no rows. Only the listing is read.
+    no rows. Spark lists the files; the root alone is listed here, for folders that hold none.
     """
-    jvm = spark._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    rows = []
-    for part in store.listStatus(folder) if store.exists(folder) else []:
-        name, _, value = part.getPath().getName().partition("=")
-        try:
-            day = dt.date.fromisoformat(value)
-        except ValueError:
-            continue
-        if name != by or not part.isDirectory():
-            continue
-        files = [f for f in store.listStatus(part.getPath()) if f.isFile() and f.getPath().getName()[0] not in "._"]
-        files = [f for f in files if f.getLen() > 0]
-        written = max((f.getModificationTime() for f in files), default=part.getModificationTime())
-        rows.append((day, dt.datetime.fromtimestamp(written / 1000, dt.timezone.utc), sum(f.getLen() for f in files)))
-    return spark.createDataFrame(rows, "partition_date date, written_at timestamp, size_bytes bigint")
+    folders = [
+        (part.getPath().getName(), dt.datetime.fromtimestamp(part.getModificationTime() / 1000, dt.timezone.utc))
+        for part in (store.listStatus(folder) if store.exists(folder) else [])
+        if part.isDirectory()
+    ]
+    found = spark.createDataFrame(folders, "folder string, changed_at timestamp")
+    found = found.withColumn("partition_date", F.expr("try_cast(substring_index(folder, '=', -1) as date)"))
+    found = found.where(F.col("partition_date").isNotNull() & F.startswith("folder", F.lit(f"{by}=")))
+    if not folders:
+        return found.select("partition_date", F.col("changed_at").alias("written_at"), F.lit(0).cast("long").alias("size_bytes"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
+    sizes = files.groupBy(F.element_at(F.split("path", "/"), -2).alias("folder")).agg(
+        F.max("modificationTime").alias("newest"), F.sum("length").alias("size")
+    )
+    return found.join(sizes, "folder", "left").select(
+        "partition_date", F.coalesce("newest", "changed_at").alias("written_at"), F.coalesce("size", F.lit(0)).alias("size_bytes")
+    )
 
 
 def _writers(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _date_frame(spark: SparkSession, dates, by: str) -> DataFrame:
-    if isinstance(dates, DataFrame):
-        return dates.select(F.col(dates.columns[0]).cast("date").alias(by)).distinct()
-    values = sorted({as_date(d) for d in dates})
-    return spark.createDataFrame([(d,) for d in values], f"{by} date")
-
-
 def date_span(start, end) -> list[dt.date]:
     """Every date from ``start`` to ``end`` inclusive."""
     s, e = as_date(start), as_date(end)

@@ -12,7 +12,6 @@ from changelake.sources.landing import land_by_arrival_date
 from changelake.sources.partitions import (
     list_partitions,
     read_partitions,
-    replace_partitions,
     write_missing_partitions,
     write_partitions,
 )
@@ -57,17 +56,6 @@ def test_listed_empty_partitions_are_refilled(spark, tmp_path):
     assert [r["date"] for r in added.collect()] == [D(2026, 1, 1)]
 
 
-def test_replace_refreshes_and_empties(spark, tmp_path):
-    gold = str(tmp_path / "gold")
-    write_missing_partitions(_gold(spark, [(D(2026, 3, 1), "a", 1.0), (D(2026, 3, 2), "a", 2.0),
-                                           (D(2026, 3, 3), "a", 3.0)]), gold)
-    fresh = _gold(spark, [(D(2026, 3, 1), "a", 10.0), (D(2026, 3, 3), "a", 30.0)])
-    out = replace_partitions(fresh, gold, [D(2026, 3, 1), D(2026, 3, 2)])
-    assert sorted(r["gmv"] for r in out.collect()) == [10.0]
-    assert _read(spark, gold) == [(D(2026, 3, 1), "a", 10.0), (D(2026, 3, 3), "a", 3.0)]
-    assert write_missing_partitions(_gold(spark, [(D(2026, 3, 2), "a", 7.0)]), gold).count() == 1
-
-
 def test_partition_read_prunes(spark, tmp_path):
     gold = str(tmp_path / "gold")
     write_missing_partitions(_gold(spark, [(D(2026, 3, d), "a", float(d)) for d in range(1, 6)]), gold)

@@ -9,6 +9,8 @@ CASES = {
     "gmv_reconciliation": (audits.gmv_reconciliation, audits.GMV_RECONCILIATION_SQL),
     "buyer_cohort_retention": (audits.buyer_cohort_retention, audits.BUYER_COHORT_RETENTION_SQL),
     "gmv_settlement": (audits.gmv_settlement, audits.GMV_SETTLEMENT_SQL),
+    "reversal_timing": (audits.reversal_timing, audits.REVERSAL_TIMING_SQL),
+    "product_cross_sell": (audits.product_cross_sell, audits.PRODUCT_CROSS_SELL_SQL),
     "latest_purchase": (silver.latest_purchase, silver.LATEST_PURCHASE_SQL),
     "latest_product_item": (silver.latest_product_item, silver.LATEST_PRODUCT_ITEM_SQL),
     "latest_extra_info": (silver.latest_extra_info, silver.LATEST_EXTRA_INFO_SQL),
@@ -92,6 +94,7 @@ CASES = {
 
 # The odd table set (NULLs, repeated rows and keys) runs the reductions, joins and gold rules.
 ODD_CASES = [
+    "reversal_timing", "product_cross_sell", "reprocess_partitions",
     "gmv_reconciliation", "buyer_cohort_retention", "gmv_settlement", "producer_consistency", "join_product_item",
     "latest_purchase", "latest_product_item", "latest_extra_info", "latest_cross_partition", "purchase_clean",
     "daily_gmv", "daily_gmv_lifecycle_order", "daily_gmv_unique_purchase", "monthly_gmv_by_subsidiary",

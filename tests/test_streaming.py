@@ -7,9 +7,10 @@ from changelake import schemas
 from changelake.lake import read_table
 from changelake.plans.gold import daily_gmv
 from changelake.plans.silver import silver_from_logs
-from changelake.streaming.gold import refresh_daily_gmv
+from changelake.plans.upkeep import Lake
+from changelake.sources.csv_logs import write_csv_log
 from changelake.streaming.quarantine import quarantine_stream
-from changelake.streaming.silver import refresh_silver
+from changelake.streaming.refresh import read_parquet_log, refresh_lake
 from changelake.streaming.volume import arrival_volume
 from changelake.testing import normalise, spark_rows
 
@@ -30,23 +31,39 @@ def logs(spark, small_root):
     return {n: read_table(spark, small_root, n) for n in schemas.LOGS}
 
 
-def test_incremental_silver_equals_batch_across_restart(spark, logs, tmp_path):
-    landing, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
-    paths = _land(logs, landing, 4, [0, 1])
-    refresh_silver(spark, paths, lake, f"{lake}/_cp")
+def test_silver_and_gold_equal_batch_across_restart(spark, logs, tmp_path):
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "lake")
+    run = lambda: refresh_lake(Lake(spark, "restarted", path, "2026-01-01", "2026-12-31"), landing, f"{path}/_cp", read_parquet_log, 2, with_gold=True)
+    _land(logs, landing, 4, [0, 1])
+    run()
     _land(logs, landing, 4, [2, 3])
-    result = refresh_silver(spark, paths, lake, f"{lake}/_cp")
-    assert normalise(spark_rows(result)) == normalise(spark_rows(silver_from_logs(logs)))
-    again = refresh_silver(spark, paths, lake, f"{lake}/_cp")
-    assert again.count() == result.count()
+    assert normalise(spark_rows(run())) == normalise(spark_rows(silver_from_logs(logs)))
+    expected = daily_gmv(silver_from_logs(logs), "2026-01-01", "2026-12-31")
+    assert normalise(spark_rows(spark.table("restarted_gold").select(*expected.columns))) == normalise(spark_rows(expected))
+    version = Lake(spark, "restarted", path).silver.current()
+    run()
+    assert Lake(spark, "restarted", path).silver.current() == version
 
 
-def test_streaming_gold_equals_batch(spark, logs, tmp_path):
-    landing, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
-    paths = _land(logs, landing, 3, [0, 1, 2])
-    gold = refresh_daily_gmv(spark, paths, lake, f"{lake}/_cp", "2026-01-01", "2026-12-31")
-    expected = daily_gmv(silver_from_logs(logs), "2026-01-01", "2026-12-31")
-    assert normalise(spark_rows(gold)) == normalise(spark_rows(expected.select(*gold.columns)))
+def test_csv_refresh_publishes_nothing_of_a_bad_run(spark, logs, tmp_path):
+    landing, lake = tmp_path / "landing", Lake(spark, "hourly", str(tmp_path / "lake"))
+    run = lambda: refresh_lake(lake, str(landing), str(tmp_path / "progress"))
+    half = {n: rows.where(F.col(rows.columns[0]) % 2 == 0) for n, rows in logs.items()}
+    for name, rows in half.items():
+        write_csv_log(rows, str(landing / name / "a"))
+    assert normalise(spark_rows(run())) == normalise(spark_rows(silver_from_logs(half)))
+    for name, rows in logs.items():
+        write_csv_log(rows.where(F.col(rows.columns[0]) % 2 == 1).select(*reversed(rows.columns)), str(landing / name / "b"))
+    # A row that is broken on purpose.
+    bad = landing / "product_item" / "c.csv"
+    header = ",".join(schemas.PRODUCT_ITEM.names)
+    bad.write_text(f"{header}\n1,202601,x,,,,\n")
+    before = lake.silver.current(), {n: t.current() for n, t in lake.latest.items()}
+    with pytest.raises(Exception, match="unparsable product_id"):
+        run()
+    assert before == (lake.silver.current(), {n: t.current() for n, t in lake.latest.items()})
+    bad.write_text(f"{header}\n")
+    assert normalise(spark_rows(run())) == normalise(spark_rows(silver_from_logs(logs)))
 
 
 def test_quarantine_stream_splits_rows(spark, logs, tmp_path):
