@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from changelake.llm.repeats import stored
 
 LINKS = "a bigint, b bigint"
+# About so many rows stream past a block in one task.
+VISITORS = 1 << 13
 
 
 def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,18 +85,29 @@ def links_within(
 
     ``rows`` has ``cell``, ``id``, ``weight``, ``payload`` and ``guest``: guests are compared with the
     other rows of a cell, not among themselves. A cell of any size is cut into blocks that are tasks
-    of their own; a task holds one block and lets the rows to be compared with it stream past.
+    of their own; a task holds one block and lets some of the rows to be compared with it stream past, so
+    that no task grows with its cell. Of two blocks one is visited by the other, in turns around the cell.
     ``load`` prepares payloads, ``linked`` compares two prepared groups and returns a boolean matrix.
 
     The counts (``id``, ``n_links``) add up the weights of linked rows. The links (``a``, ``b``) are
     few, but connect the same ids as all links would.
     """
-    sizes = rows.where("not guest").groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = rows.join(sizes, "cell").withColumn("own", F.when(F.col("guest"), F.lit(-1)).otherwise(own))
-    dealt = placed.withColumn("block", F.explode(F.sequence(F.greatest("own", F.lit(0)), F.col("blocks") - 1))).select(
-        "cell", "block", (F.col("own") != F.col("block")).alias("visits"), "id", "weight", "payload"
+    sizes = rows.groupBy("cell").agg(
+        F.ceil(F.count_if(~F.col("guest")) / block_rows).cast("int").alias("blocks"),
+        F.ceil((F.count("*") + F.count_if("guest")) / (2 * VISITORS)).cast("int").alias("turns"),
     )
+    place = F.xxhash64("id")
+    placed = rows.join(sizes.where("blocks > 0"), "cell").withColumns(
+        {"own": F.pmod(place, F.col("blocks")).cast("int"), "turn": F.pmod(F.shiftright(place, 20), F.col("turns")).cast("int")}
+    )
+    stop = lambda block, turn, visits: F.struct(block.cast("int").alias("block"), turn.alias("turn"), F.lit(visits).alias("visits"))
+    around = F.sequence(F.lit(0), F.col("blocks") - 1)
+    # Blocks half the way round are met once, from the first half.
+    far = lambda d: (d > 0) & ((2 * d < F.col("blocks")) | (2 * d == F.col("blocks")) & (2 * F.col("own") < F.col("blocks")))
+    visits = F.transform(F.filter(around, far), lambda d: stop((F.col("own") + d) % F.col("blocks"), F.col("turn"), True))
+    at_home = F.transform(F.sequence(F.lit(0), F.col("turns") - 1), lambda t: stop(F.col("own"), t, False))
+    stops = F.when(F.col("guest"), F.transform(around, lambda b: stop(b, F.col("turn"), True))).otherwise(F.concat(at_home, visits))
+    dealt = placed.select("cell", F.inline(stops), "id", "weight", "payload")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, home, home_ids, home_weights, waiting = None, None, None, None, []
@@ -118,40 +131,42 @@ def links_within(
             keep = (n > 0) | (all_ids != other)
             return pa.RecordBatch.from_pydict({"a": all_ids[keep], "b": other[keep], "n": n[keep].astype(np.int64)})
 
-        def settle():
-            """The home block is complete: prepare it and compare it with itself."""
+        def settle() -> Iterator[pa.RecordBatch]:
+            """The home block is complete: prepare it and, in one of its tasks, compare it with itself."""
             nonlocal home, home_ids, home_weights, waiting
             home_ids, home_weights = np.array([w[0] for w in waiting], np.int64), np.array([w[1] for w in waiting], np.int64)
             home, waiting = load([w[2] for w in waiting]), []
-            return meet(home_ids, home_weights, home, True)
+            if at[2] == 0:
+                yield meet(home_ids, home_weights, home, True)
 
         for batch in batches:
-            cells, blocks, visits = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            new = np.append(True, (cells[1:] != cells[:-1]) | (blocks[1:] != blocks[:-1]) | (visits[1:] != visits[:-1]))
+            parts = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
+            cells, blocks, turns, visits = parts
+            new = np.append(True, np.any([p[1:] != p[:-1] for p in parts], axis=0))
             cuts = np.append(np.flatnonzero(new), batch.num_rows)
             for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                task = (cells[start], blocks[start])
+                task = (cells[start], blocks[start], turns[start])
                 if task != at:
                     if waiting:
-                        yield settle()
+                        yield from settle()
                     at, home, waiting = task, None, []
-                ids, weights, payloads = (batch.column(i).slice(start, end - start) for i in (3, 4, 5))
+                ids, weights, payloads = (batch.column(i).slice(start, end - start) for i in (4, 5, 6))
                 if not visits[start]:
                     waiting += zip(ids.to_pylist(), weights.to_pylist(), payloads.to_pylist(), strict=True)
                     continue
                 if waiting:
-                    yield settle()
+                    yield from settle()
                 if home is None:
                     continue
                 for k in range(0, end - start, block_rows):
                     some = slice(k, k + block_rows)
                     yield meet(ids.to_numpy()[some], weights.to_numpy()[some], load(payloads.to_pylist()[some]), False)
         if waiting:
-            yield settle()
+            yield from settle()
 
-    order = ["cell", "block", "visits"]
+    order = ["cell", "block", "turn", "visits"]
     found = stored(
-        dealt.repartition("cell", "block").sortWithinPartitions(*order).mapInArrow(compare, f"{LINKS}, n bigint"), "compared"
+        dealt.repartition("cell", "block", "turn").sortWithinPartitions(*order).mapInArrow(compare, f"{LINKS}, n bigint"), "compared"
     )
     counts = found.where("n > 0").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     return counts, found.where("a != b").select("a", "b")

@@ -91,7 +91,7 @@ def link_embeddings(
     counts, links = links_within(
         placed,
         lambda payloads: np.frombuffer(b"".join(payloads)).reshape(len(payloads), -1),
-        lambda some, others: some @ others.T >= least - 1e-15,
+        lambda some, others: some @ others.T >= least,
     )
     found = rows.select("id").join(counts, "id", "left").join(connected_components(links), "id", "left")
     component = F.coalesce("component", "id")

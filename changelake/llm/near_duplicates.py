@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.components import connected_components, links_within, stars
+from changelake.llm.key_filter import KeyFilter
 from changelake.llm.repeats import packed_texts, stored, unpack
 from changelake.llm.text_arrays import RangeHash, Words, mix, text_bytes, text_slices
 
@@ -181,10 +182,12 @@ def link_near_duplicates(
     bands = stored(rows.select("doc", "text").mapInArrow(_band_keys, "band bigint, doc bigint"), "bands")
     met = bands.groupBy("band").agg(F.min("doc").alias("a"), F.max("doc").alias("z")).where("a != z").select("band", "a")
     families = connected_components(bands.join(met, "band").select("a", F.col("doc").alias("b")))
+    # One row stands for all copies of a text, and only texts with a family are moved.
+    related = classes.join(families.withColumnRenamed("id", "doc"), "doc").select("doc", "class_id", "copies", "component")
+    related = stored(related, "related-texts")
     members = (
-        packed_texts(rows)
-        .join(families.withColumnRenamed("id", "doc"), "doc")
-        .join(classes.select("doc", "class_id", "copies"), "doc")
+        packed_texts(rows, KeyFilter.of(related, F.xxhash64("class_id")), F.xxhash64("key"))
+        .join(related, "doc")
         .where("key = class_id")
         .dropDuplicates(["doc"])
         .select(

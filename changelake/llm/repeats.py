@@ -22,9 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.llm.key_filter import KeyFilter
 from changelake.llm.text_arrays import PLAIN_WORDS, RangeHash, Words, byte_codes, mix, strong_hashes, text_bytes, text_slices
 from changelake.session import work_dir
 
@@ -104,12 +105,18 @@ def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.withColumn("doc", F.xxhash64("key", "text"))
 
 
-def packed_texts(texts: DataFrame) -> DataFrame:
-    @F.arrow_udf("binary")
-    def packed(column: pa.Array) -> pa.Array:
-        return pack(column)
+def packed_texts(texts: DataFrame, wanted: KeyFilter | None = None, mark: str | Column = "doc") -> DataFrame:
+    """Keys and compressed texts; with ``wanted`` only rows whose ``mark`` may be in it, so that few travel."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    chosen = texts.select("key", "doc", "text", (F.col(mark) if isinstance(mark, str) else mark).alias("mark"))
 
-    return texts.select("key", "doc", packed("text").alias("packed"))
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            if shared.value is not None:
+                part = part.filter(pa.array(shared.value.holds(part.column("mark").to_numpy())))
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pack(part.column("text"))], names=["key", "doc", "packed"])
+
+    return chosen.mapInArrow(packed, f"key {texts.schema['key'].dataType.simpleString()}, doc bigint, packed binary")
 
 
 @contextmanager
@@ -160,7 +167,8 @@ def repeated_anchors(texts: DataFrame, rule: Passages) -> tuple[DataFrame, DataF
     """
     found = stored(_anchor_table(texts, rule), "anchors")
     nodes = found.groupBy("node").agg(F.count("*").alias("n"), F.min("edge").alias("low"), F.max("edge").alias("high"))
-    shared = nodes.where("n > 1").select("node", (F.col("low") != F.col("high")).alias("branches"))
+    # Stored, so that Spark may split the join at a node that a large share of all anchors has.
+    shared = stored(nodes.where("n > 1").select("node", (F.col("low") != F.col("high")).alias("branches")), "shared-nodes")
     met = stored(found.join(shared, "node"), "shared-anchors")
     branching = met.where("branches")
     edges = stored(
@@ -179,8 +187,8 @@ def edge_stretches(
 
     ``cut`` gets a text and the anchors in it, and returns for each a number and some bytes.
     """
-    places = edges.groupBy("doc").agg(F.collect_list(F.struct("node", "copies", "at")).alias("places"))
-    joined = packed_texts(texts).dropDuplicates(["doc"]).join(places, "doc").select("doc", "packed", "places")
+    places = stored(edges.groupBy("doc").agg(F.collect_list(F.struct("node", "copies", "at")).alias("places")), "edge-places")
+    joined = packed_texts(texts, KeyFilter.of(places, "doc")).dropDuplicates(["doc"]).join(places, "doc").select("doc", "packed", "places")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,7 +30,7 @@ BATCH_ROWS = 128
 # The Unicode property White_Space, which is what \s means to the pattern.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _BOUNDARY = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
-_LEADING = re.compile(f"[{_SPACE}]*")
+_LONG_SPACE = re.compile(f"[{_SPACE}]{{{CHUNK_CHARS},}}")
 
 
 def read_rank_file(spark: SparkSession, path: str) -> bytes:
@@ -61,20 +61,23 @@ class Codec:
         return cls._built[content]
 
     def encode(self, text: str) -> list[int]:
-        if len(text) <= CHUNK_CHARS:
-            return self.encoding.encode_ordinary(text)
+        ids: list[int] = []
+        at = 0
+        # The pattern takes a run of white space but for its last character, unless the text ends there. The
+        # regular expression engine cannot backtrack over very long runs, so those are taken here.
+        for run in _LONG_SPACE.finditer(text) if len(text) > CHUNK_CHARS else ():
+            end = run.end() - (run.end() < len(text))
+            ids += self._encode_chunks(text[at : run.start()])
+            ids += self.encoding._encode_single_piece(text[run.start() : end])
+            at = end
+        return ids + self._encode_chunks(text[at:])
+
+    def _encode_chunks(self, text: str) -> list[int]:
         ids: list[int] = []
         at = 0
         while at < len(text):
             cut = _BOUNDARY.search(text, at + CHUNK_CHARS)
             end = cut.start() if cut else len(text)
-            # The pattern takes a run of white space but for its last character; the regular
-            # expression engine cannot backtrack over very long runs, so those are taken here.
-            run = _LEADING.match(text, at, end).end()
-            if run - at > CHUNK_CHARS:
-                run -= run < end
-                ids += self.encoding._encode_single_piece(text[at:run])
-                at = run
             ids += self.encoding.encode_ordinary(text[at:end])
             at = end
         return ids

@@ -1,18 +1,18 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-``fit_toxicity`` learns which terms (words and beginnings of words) go with the label, and
-keeps the labelled examples as TF-IDF vectors over those terms in an inverted index. The index is cut
-into blocks that know the largest weight of each term, so that a search can stop as soon as no block
-left can hold a nearer example: results equal those of comparing with every example.
+``fit_toxicity`` counts terms (words and beginnings of words) over the labelled examples and keeps those that
+speak most for the label, each weighted by its rarity and its evidence. The examples become vectors of these
+weights in an inverted index. It is cut into blocks that know the largest weight of each term, so that a
+search can stop as soon as no block left can hold a nearer example: results equal those of comparing with
+every example.
 
 ``score_toxicity`` gives each text the votes of its nearest examples, weighted by cosine, and the
-examples themselves as evidence. Only the text is an input of a score.
+examples themselves as evidence. Votes become probabilities by a curve that is fitted to examples whose
+own vote is left out. Only the text is an input of a score.
 
-Terms are counted over all labelled rows, so more of them teach rarer terms.
-
-Limits: ``fit_toxicity`` keeps at most ``max_examples`` examples that hold a learned term, a uniform
-choice by hash of the text, and at most ``max_terms`` terms; this bounds what is sent to each task.
-Scoring covers every text whole.
+Limits, which bound what is learned from and sent to each task: ``labelled_documents`` gives at most
+``MAX_LABELS`` rows, a uniform choice by hash of the key; ``fit_toxicity`` keeps the ``max_terms`` terms with
+most evidence and at most ``max_examples`` examples that hold one. Scoring covers every text whole.
 
 Defined results: a null, empty or term-free text gets the share of toxic rows among labelled examples
 without such terms; rows without text or label teach nothing; without any label all scores are 0;
@@ -32,18 +32,18 @@ from changelake.llm.repeats import stored
 from changelake.llm.text_arrays import BARE_WORDS, SLICE_BYTES, HashTable, RangeHash, Words, byte_codes, mix
 from changelake.llm.text_arrays import LOWER, text_bytes, text_slices
 
+MAX_LABELS = 200_000
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1 << 16
+MAX_TERMS = 1 << 12
 BLOCK = 64
 NEIGHBOURS = 15
 TOXIC_SCORE = 0.7
-# Log-likelihood ratio from which a term is taken to go with the label (by chance: 1 in 5 million).
-LEAST_EVIDENCE = 26.0
-# The same for terms that most often stand in toxic rows: where one row in ten is toxic, three toxic
-# rows and no other are enough.
-RARE_EVIDENCE = 13.0
+# Log-likelihood ratio from which a term counts at all.
+LEAST_EVIDENCE = 3.0
 # Weight of the base rate against the neighbours' cosines.
 BASE_WEIGHT = 0.5
+# Examples by which votes are turned into probabilities.
+CURVE_EXAMPLES = 3000
 # Beginnings of so many bytes are terms too: they catch endings that the labelled rows do not show.
 STEM_BYTES = (4, 5, 6, 7, 8)
 _STEM_SALT = np.uint64(0x5851F42D4C957F2D)
@@ -66,12 +66,13 @@ def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class ToxicityModel:
     terms: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
     example_rows: np.ndarray
     example_terms: np.ndarray
     example_weights: np.ndarray
     toxic: np.ndarray
     base_rate: float
+    curve: tuple[float, float] | None = None
     cache: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
@@ -86,8 +87,8 @@ class ToxicityModel:
         self.block_max = np.zeros((len(self.terms), blocks), np.float64)
         np.maximum.at(self.block_max, (self.example_terms, of), self.example_weights)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> list[tuple[int, float]]:
-        """The nearest examples (index, cosine above 0), nearest first."""
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int = -1) -> list[tuple[int, float]]:
+        """The nearest examples (index, cosine above 0), nearest first; ``but`` leaves one out."""
         most = weights @ self.block_max[terms]
         asked = np.zeros(len(self.terms))
         asked[terms] = weights
@@ -97,17 +98,42 @@ class ToxicityModel:
                 break
             lists = slice(self.bounds[block], self.bounds[block + 1])
             scores = np.bincount(self.post_rows[lists], self.post_weights[lists] * asked[self.post_terms[lists]])
+            if block == but // BLOCK and but % BLOCK < len(scores):
+                scores[but % BLOCK] = 0
             near = np.flatnonzero(scores >= (-found[-1][0] if len(found) == NEIGHBOURS else 1e-300))
             found = sorted(found + [(-scores[i], block * BLOCK + i) for i in near.tolist()])[:NEIGHBOURS]
         return [(i, min(1.0, float(-s))) for s, i in found]
 
+    def votes(self, near: list[tuple[int, float]]) -> float:
+        """The share of toxic examples among the nearest, weighted by cosine."""
+        toxic = sum(s * self.toxic[i] for i, s in near) + BASE_WEIGHT * self.base_rate
+        return float(toxic / (sum(s for _, s in near) + BASE_WEIGHT))
+
+    def calibrate(self) -> None:
+        """Fit the curve from votes to probabilities (logistic, with smoothed targets) to known examples."""
+        n = len(self.toxic)
+        chosen = np.arange(n) if n <= CURVE_EXAMPLES else np.random.default_rng(3).choice(n, CURVE_EXAMPLES, replace=False)
+        bad = self.toxic[chosen].astype(float)
+        if not 0 < bad.sum() < len(bad):
+            return
+        cuts = np.searchsorted(self.example_rows, np.arange(n + 1))
+        own = [(self.example_terms[cuts[i] : cuts[i + 1]], self.example_weights[cuts[i] : cuts[i + 1]]) for i in chosen]
+        votes = np.array([self.votes(self.nearest(t, w, but=i)) for (t, w), i in zip(own, chosen.tolist(), strict=True)])
+        target = np.where(bad > 0, (bad.sum() + 1) / (bad.sum() + 2), 1 / (len(bad) - bad.sum() + 2))
+        inputs, curve = np.stack([votes, np.ones(len(votes))], axis=1), np.zeros(2)
+        for _ in range(50):
+            chance = 1 / (1 + np.exp(-inputs @ curve))
+            bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
+            curve += np.linalg.solve(bend, inputs.T @ (target - chance) - 1e-3 * curve)
+        self.curve = (float(curve[0]), float(curve[1]))
+
     def vectors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit TF-IDF vectors of a text column as (row, term, weight), by row."""
         hashes, rows = term_hashes(column)
         at, term = self.table.find(hashes)
         pairs, counts = np.unique(rows[at] * np.int64(len(self.terms) or 1) + term, return_counts=True)
         row, term = np.divmod(pairs, len(self.terms) or 1)
-        weight = (1 + np.log(counts)) * self.idf[term]
+        weight = (1 + np.log(counts)) * self.weights[term]
         norm = np.sqrt(np.bincount(row, weight**2, len(column)))
         return row, term, weight / norm[row]
 
@@ -122,9 +148,11 @@ class ToxicityModel:
                 if len(self.cache) > 10_000:
                     self.cache.clear()
                 near = self.nearest(terms[a:b], weights[a:b])
-                votes = sum(s * self.toxic[i] for i, s in near) + BASE_WEIGHT * self.base_rate
+                score = self.votes(near)
+                if self.curve is not None:
+                    score = float(1 / (1 + np.exp(-self.curve[0] * score - self.curve[1])))
                 self.cache[key] = {
-                    "score": float(votes / (sum(s for _, s in near) + BASE_WEIGHT)),
+                    "score": score,
                     "evidence": [{"example": i, "cosine": s, "toxic": int(self.toxic[i])} for i, s in near],
                 }
             out[rows[a]] = self.cache[key]
@@ -172,15 +200,16 @@ def fit_toxicity(
         .withColumn("both", F.col("toxic") + F.col("other"))
         .where(F.col("toxic") * float(other) > F.col("other") * float(bad))
         .withColumn("evidence", 2 * ratio)
-        .where((F.col("evidence") >= LEAST_EVIDENCE) | (F.col("evidence") >= RARE_EVIDENCE) & (F.col("toxic") > F.col("other")))
+        .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("both") > 1))
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
         .collect()
     )
     terms = np.array([r["term"] for r in told], np.int64).view(np.uint64)
-    idf = np.log((1 + bad + other) / (1 + np.array([r["both"] for r in told], float)))
+    rarity = np.log((1 + bad + other) / (1 + np.array([r["both"] for r in told], float)))
+    weights = rarity * np.sqrt(np.array([r["evidence"] for r in told], float))
     none = np.zeros(0, np.int64)
-    bare = ToxicityModel(terms, idf, none, none, np.zeros(0), np.zeros(0, np.int64), 0.0)
+    bare = ToxicityModel(terms, weights, none, none, np.zeros(0), np.zeros(0, np.int64), 0.0)
 
     @F.arrow_udf("struct<terms: array<int>, weights: array<double>>")
     def vector(column: pa.Array) -> pa.Array:
@@ -200,15 +229,17 @@ def fit_toxicity(
     held.sort(key=lambda r: (max(zip(r["weights"], r["terms"], strict=True))[1], r["place"]))
     labels = np.array([r["toxic"] for r in held], np.int64)
     rest = bad + other - sum(seen.values())
-    return ToxicityModel(
+    model = ToxicityModel(
         terms,
-        idf,
+        weights,
         np.repeat(np.arange(len(held)), [len(r["terms"]) for r in held]),
         np.array([t for r in held for t in r["terms"]], np.int64),
         np.array([w for r in held for w in r["weights"]], float),
         labels,
         float((bad - seen.get(1, 0)) / rest) if rest else 0.0,
     )
+    model.calibrate()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -242,9 +273,11 @@ def held_out(key: str, parts: int, part: int):
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and labels of the rows that the toxicity model may learn from."""
+    """Texts and labels of the rows that the toxicity model may learn from, ``MAX_LABELS`` at most."""
     marks = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").where(~held_out("doc_id", 3, 1))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+    # Few enough to travel to the texts, which then stay where they are.
+    chosen = stored(marks.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MAX_LABELS), "toxicity-labels")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm.chat_format import chat_digests, format_chats, read_chats
+from changelake.llm import components
 from changelake.llm.components import connected_components
 from changelake.llm.decontaminate import mark_contamination
 from changelake.llm.embedding_dedup import link_embeddings
@@ -128,6 +129,33 @@ def test_embeddings_match_brute_force(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k, _ in odd)
 
 
+@pytest.mark.parametrize("n", [1, 9, 64])
+def test_every_pair_of_a_cell_meets_once(spark, monkeypatch, n):
+    monkeypatch.setattr(components, "VISITORS", 6)
+    rows = [(1, i, i + 1, bytes([i]), i >= n - n // 4) for i in range(n)]
+    cells = spark.createDataFrame([*rows, (2, 900, 1, b"a", True)], "cell long, id long, weight long, payload binary, guest boolean")
+    everyone = lambda some, others: np.ones((len(some), len(others)), bool)
+    counts, links = components.links_within(cells, list, everyone, block_rows=5)
+    found = {r["id"]: r["n_links"] for r in counts.collect()}
+    home, guests = n - n // 4, n // 4
+    total = lambda ids: sum(i + 1 for i in ids)
+    wanted = {i: total(range(n if i < home else home)) - (i + 1 if i < home else 0) for i in range(n)}
+    assert found == {i: w for i, w in wanted.items() if w}
+    if n > 1:
+        assert {r["component"] for r in connected_components(links).collect()} == {0}
+
+
+def test_long_words_that_hash_alike_stay_apart(spark):
+    """Words built so that sums of powers modulo 2^64 cannot tell them apart (the Thue-Morse sequence)."""
+    bits = [bin(i).count("1") % 2 for i in range(4096)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    around = words(random.Random(2), 39, 10**6)
+    docs = [(i, " ".join([*around[:20], word, *around[20:]])) for i, word in enumerate((one, other))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert [r["n_removed"] for r in drop_repeated_passages(frame).collect()] == [0, 0]
+    assert [r["n_links"] for r in link_near_duplicates(frame).collect()] == [0, 0]
+
+
 def test_components_of_a_long_chain(spark):
     chain = list(range(300))
     random.Random(4).shuffle(chain)
@@ -136,12 +164,12 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_tokens_round_trip(spark):
-    odd = ["a b", None, "", "</s> é　\x1c ñ's\n\n  x", " " * 1_500_000 + "a", "b" * 200_000, "it's  " * 30_000]
+    odd = ["a b", None, "", "</s> é　\x1c ñ's\n\n  x", " " * 1_500_000 + "a", "b " + "\n" * 3_000_000 + " c  " + " " * 90_000, "b" * 200_000, "it's  " * 30_000]
     docs = spark.createDataFrame(list(enumerate(odd)), "doc_id int, text string")
     rows = decode_tokens(encode_texts(docs, RANKS), RANKS).collect()
     assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in rows)
     plain = Codec.of(open(RANKS, "rb").read()).encoding
-    assert rows[6]["tokens"] == plain.encode_ordinary(odd[6])
+    assert rows[7]["tokens"] == plain.encode_ordinary(odd[7])
     first = token_digests(docs, RANKS).where("doc_id = 0").first()
     assert first["ids_sha256"] == hashlib.sha256(" ".join(map(str, rows[0]["tokens"])).encode()).hexdigest()
 
