@@ -33,17 +33,20 @@ from changelake.llm.text_arrays import BARE_WORDS, SLICE_BYTES, HashTable, Range
 from changelake.llm.text_arrays import LOWER, text_bytes, text_slices
 
 MAX_LABELS = 200_000
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 1 << 13
 MAX_TERMS = 1 << 12
-BLOCK = 64
+BLOCK = 1 << 10
 NEIGHBOURS = 15
 TOXIC_SCORE = 0.7
 # Log-likelihood ratio from which a term counts at all.
 LEAST_EVIDENCE = 3.0
+# How many times as often as usual the examples with a term must be toxic. Common words that lean a little
+# to one side would make every text a neighbour of every other.
+LEAST_LIFT = 2.0
 # Weight of the base rate against the neighbours' cosines.
 BASE_WEIGHT = 0.5
 # Examples by which votes are turned into probabilities.
-CURVE_EXAMPLES = 3000
+CURVE_EXAMPLES = 2000
 # Beginnings of so many bytes are terms too: they catch endings that the labelled rows do not show.
 STEM_BYTES = (4, 5, 6, 7, 8)
 _STEM_SALT = np.uint64(0x5851F42D4C957F2D)
@@ -83,24 +86,27 @@ class ToxicityModel:
         order = np.lexsort((self.example_terms, of))
         self.post_terms, self.post_weights = self.example_terms[order], self.example_weights[order]
         self.post_rows = self.example_rows[order] % BLOCK
-        self.bounds = np.searchsorted(of[order], np.arange(blocks + 1))
+        lists = of[order] * np.int64(len(self.terms)) + self.post_terms
+        self.bounds = np.searchsorted(lists, np.arange(blocks * len(self.terms) + 1))
         self.block_max = np.zeros((len(self.terms), blocks), np.float64)
         np.maximum.at(self.block_max, (self.example_terms, of), self.example_weights)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int = -1) -> list[tuple[int, float]]:
         """The nearest examples (index, cosine above 0), nearest first; ``but`` leaves one out."""
         most = weights @ self.block_max[terms]
-        asked = np.zeros(len(self.terms))
-        asked[terms] = weights
         found: list[tuple[float, int]] = []
         for block in np.argsort(-most, kind="stable").tolist():
-            if most[block] <= 0 or len(found) == NEIGHBOURS and most[block] < -found[-1][0] - 1e-12:
+            least = -found[-1][0] if len(found) == NEIGHBOURS else 1e-300
+            if most[block] < least - 1e-12 or most[block] <= 0:
                 break
-            lists = slice(self.bounds[block], self.bounds[block + 1])
-            scores = np.bincount(self.post_rows[lists], self.post_weights[lists] * asked[self.post_terms[lists]])
-            if block == but // BLOCK and but % BLOCK < len(scores):
+            first = self.bounds[block * len(self.terms) + terms]
+            sizes = self.bounds[block * len(self.terms) + terms + 1] - first
+            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            scores = np.bincount(self.post_rows[at], self.post_weights[at] * np.repeat(weights, sizes), BLOCK)
+            if block == but // BLOCK:
                 scores[but % BLOCK] = 0
-            near = np.flatnonzero(scores >= (-found[-1][0] if len(found) == NEIGHBOURS else 1e-300))
+            near = np.flatnonzero(scores >= least)
+            near = near[np.argsort(-scores[near], kind="stable")[:NEIGHBOURS]]
             found = sorted(found + [(-scores[i], block * BLOCK + i) for i in near.tolist()])[:NEIGHBOURS]
         return [(i, min(1.0, float(-s))) for s, i in found]
 
@@ -145,7 +151,7 @@ class ToxicityModel:
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             key = terms[a:b].tobytes() + weights[a:b].tobytes()
             if key not in self.cache:
-                if len(self.cache) > 10_000:
+                if len(self.cache) > 1000:
                     self.cache.clear()
                 near = self.nearest(terms[a:b], weights[a:b])
                 score = self.votes(near)
@@ -198,7 +204,7 @@ def fit_toxicity(
     told = (
         _term_counts(rows)
         .withColumn("both", F.col("toxic") + F.col("other"))
-        .where(F.col("toxic") * float(other) > F.col("other") * float(bad))
+        .where(F.col("toxic") * float(bad + other) >= F.col("both") * float(bad) * LEAST_LIFT)
         .withColumn("evidence", 2 * ratio)
         .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("both") > 1))
         .orderBy(F.desc("evidence"), "term")
@@ -239,6 +245,8 @@ def fit_toxicity(
         float((bad - seen.get(1, 0)) / rest) if rest else 0.0,
     )
     model.calibrate()
+    # The index has all that a search needs; what it was made from need not travel to the tasks.
+    model.example_rows = model.example_terms = model.example_weights = none
     return model
 
 

@@ -22,7 +22,7 @@ from changelake.llm.near_duplicates import link_near_duplicates
 from changelake.llm.substring_dedup import drop_repeated_passages
 from changelake.llm.suffix_dedup import blind_trie_order, drop_repeated_bytes
 from changelake.llm.tokenize import RANK_FILE, Codec, decode_tokens, encode_texts, token_digests
-from changelake.llm.toxicity import fit_toxicity, score_toxicity
+from changelake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from changelake.llm.warc import normalise_archives, payload_digest, read_records, write_archives
 from corpus_pipeline import cut_repeated_passages, drop_near_duplicates
 
@@ -156,6 +156,22 @@ def test_long_words_that_hash_alike_stay_apart(spark):
     assert [r["n_links"] for r in link_near_duplicates(frame).collect()] == [0, 0]
 
 
+def test_nearest_examples_equal_plain_cosines():
+    rng = np.random.default_rng(6)
+    n, size = 5000, 40
+    dense = rng.random((n, size)) * (rng.random((n, size)) < 0.1)
+    dense[dense.sum(axis=1) == 0, 0] = 1
+    dense /= np.linalg.norm(dense, axis=1)[:, None]
+    rows, terms = np.nonzero(dense)
+    model = ToxicityModel(np.arange(size, dtype=np.uint64), np.ones(size), rows, terms, dense[rows, terms], np.zeros(n, int), 0.0)
+    for asked in dense[:40]:
+        found = model.nearest(np.flatnonzero(asked), asked[asked > 0])
+        cosines = dense @ asked
+        assert np.allclose([s for _, s in found], np.sort(cosines)[::-1][: len(found)])
+        assert np.allclose([cosines[i] for i, _ in found], [s for _, s in found])
+        assert len(found) == min(15, (cosines > 0).sum())
+
+
 def test_components_of_a_long_chain(spark):
     chain = list(range(300))
     random.Random(4).shuffle(chain)
