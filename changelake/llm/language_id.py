@@ -33,6 +33,7 @@ WIDTHS = (2, 3, 4, 5)
 FILTERS = 8
 WINDOWS_PER_LANGUAGE = 2048
 MOST_LANGUAGES = 64
+PARTS = 16
 EPOCHS, BATCH, RATE = 8, 64, 0.01
 # So many windows at a time keep what the filters answer within a processor's cache.
 BLOCK = 64
@@ -140,9 +141,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     cut = F.array(*(F.substring("text", place(seed + i), F.lit(WINDOW_BYTES)) for i in range(4)))
     windows = rows.select("lang", F.explode(F.array_distinct(cut)).alias("text")).where(lettered)
     languages = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).select("lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    ranked = windows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= WINDOWS_PER_LANGUAGE)
-    sample = ranked.join(F.broadcast(languages), "lang").orderBy("lang", "rank").select("text", "lang").toArrow()
+    # Chosen within parts of a language, so that no task gets all windows of one.
+    order = Window.partitionBy("lang", "part").orderBy(F.xxhash64("text"), "text")
+    dealt = windows.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "text"), F.lit(PARTS)))
+    ranked = dealt.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= WINDOWS_PER_LANGUAGE // PARTS)
+    sample = ranked.join(F.broadcast(languages), "lang").orderBy("lang", "part", "rank").select("text", "lang").toArrow()
     return train(sample.column("text").to_pylist(), sample.column("lang").to_pylist(), seed) if len(sample) else None
 
 

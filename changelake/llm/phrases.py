@@ -38,6 +38,7 @@ MOST_PHRASES = 2000
 # A longer phrase replaces those in it if it has at least this share, in percent, of their occurrences.
 REPLACING_SHARE = 100
 TRIGGER_PERIOD = 24
+PARTS = 64
 
 _PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 _WORD_BYTES = word_table(b" \t" + _PIECE_ENDS)
@@ -191,9 +192,12 @@ def mine_phrases(
     counts = single.unionByName(candidates).select("lang", "phrase", "f")
     cuts = _scored_cuts(candidates, counts, words)
     kept = cuts.join(_replaced(candidates), ["lang", "phrase"], "left_anti")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    best = [F.desc("score"), F.desc("a"), "phrase"]
+    # Ranked within parts of a language first, so that no task ranks all phrases of one.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*best)
+    good = kept.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= most)
     return (
-        kept.withColumn("rank", F.row_number().over(order))
+        good.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)))
         .where(F.col("rank") <= most)
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
     )
