@@ -15,7 +15,6 @@ texts are; rows without label or letters teach nothing; repeated rows are predic
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -32,7 +32,6 @@ from changelake.llm.repeats import (
     keyed_texts,
     repeated_anchors,
     rewrite,
-    sha256,
     span_batch,
     whole_nodes,
 )
