@@ -1,15 +1,17 @@
 """Text probabilities under a hierarchical Pitman-Yor model of words and the word before them.
 
-Each word outside the most frequent ones is a context with a restaurant of its own, which seats the
-words that follow it; such contexts are what tells texts apart. All restaurants share one parent, the
-restaurant of single words, whose base is uniform over the words of the training texts and one unknown
-word. Seating follows the Chinese restaurant process and is sampled by Gibbs sweeps; a text's
-probability uses the average of the samples' predictive probabilities.
+Every word is a context with a restaurant of its own, which seats the words that follow it; the end of a
+text is the context of first words. All restaurants share one parent, the restaurant of single words. Its
+customers are the tables that its children open, and its base is uniform over the words of the training
+texts and one unknown word. Seating follows the Chinese restaurant process and is sampled by Gibbs sweeps,
+first to fill the parent and then, given the parent, for scoring; a text's probability uses the average of
+the samples' predictive probabilities.
 
-Counts cover all training texts and stay distributed. Only the ``HEAD_WORDS`` most frequent words, a
-fixed number, travel to every task; rarer words meet their counts in a join. They are also the only
-contexts, so no restaurant can hold more than a small share of the corpus. In a restaurant all rarer
-words are one dish, divided by their frequencies in the parent.
+Tokens travel to their contexts in packed groups, each of about ``GROUP`` tokens of whole restaurants. The
+restaurant of a very frequent word is dealt to several groups by the words that it serves; each takes the
+number of tables in the others to be like its own. The ``HEAD_WORDS`` most frequent words, a fixed number,
+travel as short numbers with their counts; rarer words meet theirs in a join, and only where they are
+seated does the parent count with an average rare word.
 
 Tokens are the words ``[^\\x20\\x09-\\x0D]+`` with A-Z lowered, and one end of text.
 
@@ -19,23 +21,27 @@ probability one; repeated rows are scored each on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from changelake.llm.repeats import stored, whole_nodes
-from changelake.llm.text_arrays import HashTable, Words, text_bytes, text_slices
+from changelake.llm.text_arrays import HashTable, Words, mix, text_bytes, text_slices
 from changelake.llm.toxicity import held_out
 
-HEAD_WORDS = 1 << 16
+HEAD_WORDS = 1 << 18
 SLICE = 1 << 22
+GROUP = 1 << 21
 # Stands for the end of a text where words are told apart by their hashes.
 END = np.uint64(1)
-SWEEPS, BURN_IN = 6, 2
+STARTS, SWEEPS, BURN_IN, STEPS = 4, 6, 2, 2
+# Seating relies on a discount of one half.
 DISCOUNT, STRENGTH = 0.5, 1.0
 
 
@@ -46,60 +52,201 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(fold_case=True), ends, END), np.insert(words.row_of(), ends, np.arange(len(ends)))
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Sample how many tables each dish has, given its customers.
+def log_factorial(n: np.ndarray) -> np.ndarray:
+    """Natural logarithm of n!, by Stirling's series; within 0.001 from n = 0 on."""
+    x = n + 1.0
+    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3)
 
-    ``pull`` is the weight of a new table. The time until the next one opens is drawn at once instead
-    of seating every customer by a draw of its own.
+
+def likeliest(customers: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """The likeliest number of tables of each dish."""
+    half = customers - 0.5 + 2 * pull
+    return np.clip(np.ceil(half - np.sqrt(half**2 - 4 * pull * customers)), 1, customers)
+
+
+def seat(tables: np.ndarray, customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Sample anew at how many tables the customers of each dish sit, starting from ``tables``.
+
+    ``pull`` is the weight of one more table. Summed over all ways to seat the customers, t tables have the
+    weight pull^t times a generalised Stirling number, which for a discount of one half is a ratio of
+    factorials. So whole dishes move at once, by Metropolis steps about as wide as their distribution.
     """
-    tables = (customers > 0).astype(float)
-    active = np.flatnonzero(customers > 1)
-    seated = np.ones(len(active))
-    while len(active):
-        taken = DISCOUNT * tables[active]
-        wait = -np.log(rng.random(len(active)) + 1e-300) / np.maximum(pull[active], 1e-12)
-        seated = np.floor(taken + (seated - taken) * np.exp(np.minimum(wait, 50))) + 1
-        opens = seated <= customers[active]
-        active, seated = active[opens], seated[opens]
-        tables[active] += 1
+    weight = lambda t: (
+        t * np.log(4 * pull) + log_factorial(2 * customers - t - 1) - log_factorial(t - 1) - log_factorial(customers - t)
+    )
+    now = weight(tables)
+    width = np.sqrt(np.maximum(tables * (1 - tables / customers), 1))
+    for _ in range(STEPS):
+        step = np.ceil(np.abs(rng.standard_normal(len(tables))) * width) * rng.choice([-1, 1], len(tables))
+        wanted = tables + step
+        inside = (wanted >= 1) & (wanted <= customers)
+        wanted = np.where(inside, wanted, tables)
+        then = weight(wanted)
+        moves = inside & (np.log(rng.random(len(tables)) + 1e-300) < then - now)
+        tables, now = np.where(moves, wanted, tables), np.where(moves, then, now)
     return tables
 
 
-def context_gains(context: np.ndarray, dish: np.ndarray, training: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """For each token after a context, log10 of its probability there over that in the parent.
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress numbers below 2^32, bytes of equal weight side by side."""
+    return pa.compress(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
 
-    ``parent`` has the parent's probability of each dish.
+def unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+
+
+class Parent:
+    """The most frequent words with their counts, and the probability of each in the parent restaurant.
+
+    A word is named by its rank among them, or by its hash if it is rarer. ``chances`` ends with an
+    average rarer word.
     """
-    _, place = np.unique(context, return_inverse=True)
-    cells, cell = np.unique(place * np.int64(len(parent)) + dish, return_inverse=True)
-    room, served = np.divmod(cells, len(parent))
-    customers = np.bincount(cell, training, len(cells))
-    total = np.bincount(room, customers)[room]
-    # Seeded by the restaurants, so that a task that runs again samples alike.
-    rng = np.random.default_rng(context[:1].astype(np.int64).view(np.uint64))
-    tables = (customers > 0).astype(float)
-    chance = np.zeros(len(cells))
-    for sweep in range(SWEEPS):
-        new = (STRENGTH + DISCOUNT * np.bincount(room, tables)[room]) * parent[served]
-        tables = seat(customers, new, rng)
-        if sweep >= BURN_IN:
-            new = (STRENGTH + DISCOUNT * np.bincount(room, tables)[room]) * parent[served]
-            chance += (customers - DISCOUNT * tables + new) / (STRENGTH + total)
-    return np.log10(chance / (SWEEPS - BURN_IN) / parent[served])[cell]
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, times: np.ndarray, chances: np.ndarray, group: int):
+        self.words, self.counts, self.chances = words, counts, chances
+        self.table = HashTable(words)
+        # No context fills more than a quarter of a group.
+        self.parts = np.append(-(-4 * times // group), 1).astype(np.uint64)
+
+    def rank(self, words: np.ndarray) -> np.ndarray:
+        ranks = np.full(len(words), len(self.words))
+        at, which = self.table.find(words)
+        ranks[at] = which
+        return ranks
+
+    def names(self, packed: bytes, rarer: bytes, size: int) -> np.ndarray:
+        names = unpack(packed, size).astype(np.uint64)
+        names[names == len(self.words)] = np.frombuffer(rarer, np.uint64)
+        return names
+
+
+class Restaurants:
+    """Seats the words that follow each context; ``weights`` says how often each pair was learned."""
+
+    def __init__(self, context: np.ndarray, word: np.ndarray, weights: np.ndarray, parent: Parent):
+        _, first, self.cell = np.unique(mix(mix(context) + word), return_index=True, return_inverse=True)
+        rooms, room = np.unique(context[first], return_inverse=True)
+        self.words = word[first]
+        dish = np.minimum(self.words, len(parent.words)).astype(np.int64)
+        customers = np.bincount(self.cell, weights, len(first))
+        total = np.bincount(room, customers)
+        head = np.flatnonzero(rooms < len(parent.words))
+        total[head] = parent.counts[rooms[head].astype(np.int64)]
+        parts = parent.parts[np.minimum(rooms, len(parent.words)).astype(np.int64)].astype(float)
+        # Seeded by the restaurants, so that a task that runs again samples alike.
+        rng = np.random.default_rng(int(rooms[0]))
+        self.tables = (customers > 0).astype(float)
+        mean = np.zeros(len(first))
+        # A lone customer sits at a table of its own.
+        free = np.flatnonzero(customers > 1)
+        chance, crowd = parent.chances[dish[free]], customers[free]
+        for _ in range(STARTS):
+            pull = (STRENGTH + DISCOUNT * parts * np.bincount(room, self.tables))[room[free]] * chance
+            self.tables[free] = likeliest(crowd, pull)
+        for sweep in range(SWEEPS):
+            # Given this draw for its restaurant, the dishes are seated independently of each other.
+            drawn = rng.gamma(STRENGTH / DISCOUNT + parts * np.bincount(room, self.tables))
+            pull = np.maximum(DISCOUNT * drawn[room[free]] * chance, 1e-12)
+            self.tables[free] = seat(self.tables[free], crowd, pull, rng)
+            mean += self.tables * (sweep >= BURN_IN) / (SWEEPS - BURN_IN)
+        # A word's probability is its own share plus the parent's probability times what is left to it.
+        self.own = (customers - DISCOUNT * mean) / (STRENGTH + total[room])
+        self.left = ((STRENGTH + DISCOUNT * parts * np.bincount(room, mean)) / (STRENGTH + total))[room]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` (a hash) and ``c``, how often it occurs, the end of text included."""
+    """``word`` (a hash), ``c`` and ``times``: how often it occurs in training texts and in all of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=SLICE):
-            words, times = np.unique(tokens(part.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "c": times})
+            words, row = tokens(part.column("text"))
+            learned = part.column("training").to_numpy(zero_copy_only=False)[row]
+            words, at, times = np.unique(words, return_inverse=True, return_counts=True)
+            c = np.bincount(at, learned, len(words)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "c": c, "times": times})
+
+    counts = texts.select("text", "training").mapInArrow(count, "word bigint, c bigint, times bigint")
+    return counts.groupBy("word").agg(F.sum("c").alias("c"), F.sum("times").alias("times"))
+
+
+GROUPED = "node bigint, first bigint, size int, context binary, word binary, number binary, rare_contexts binary, rare_words binary, texts binary"
+
+
+def deal(part: pa.RecordBatch, parent: Parent, groups: int, first: int | None = None, sums: Callable | None = None) -> pa.RecordBatch:
+    """Pack the tokens of some texts by the group of their context.
+
+    To learn, only different pairs of training texts are packed, and the number beside each is how often it
+    occurs. With ``first``, the number of the first text, all tokens are packed, and the number beside each is
+    twice its row, plus one in training texts; what ``sums`` makes of the texts goes along with the first group.
+    """
+    words, row = tokens(part.column("text"))
+    ranks = parent.rank(words)
+    before = np.arange(len(words)) - 1
+    # The last token of the texts is an end, like what comes before each text.
+    before[np.searchsorted(row, np.arange(part.num_rows))] = len(words) - 1
+    learned = part.column("training").to_numpy(zero_copy_only=False)[row]
+    if first is None:
+        at = np.flatnonzero(learned)
+        _, one, number = np.unique(mix(mix(words[before[at]]) + words[at]), return_index=True, return_counts=True)
+        at = at[one]
+    else:
+        at, number = np.arange(len(words)), row * 2 + learned
+    context = before[at]
+    node = mix(words[context] + words[at] % parent.parts[ranks[context]]) % np.uint64(groups)
+    order = np.argsort(node, kind="stable")
+    nodes, starts = np.unique(node[order], return_index=True)
+    packed = []
+    for group, own in zip(nodes.tolist(), np.split(order, starts[1:]) if len(nodes) else [], strict=True):
+        u, w = context[own], at[own]
+        rarer = [words[x[ranks[x] == len(parent.words)]].tobytes() for x in (u, w)]
+        along = sums(ranks, row) if sums and not packed else None
+        packed.append((group, first, len(own), pack(ranks[u]), pack(ranks[w]), pack(number[own]), *rarer, along))
+    columns = zip(*packed, strict=True) if packed else [[]] * 9
+    kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 6]
+    names = [field.split()[0] for field in GROUPED.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+
+def groups_of(batches: Iterator[pa.RecordBatch], parent: Parent) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Of each whole group, what goes along with it, and its contexts, words, numbers and first rows."""
+    for table in whole_nodes(batches, least_rows=1):
+        nodes = table.column("node").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(nodes)) + 1).tolist(), len(nodes)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            rows = table.slice(a, b - a).to_pylist()
+            found = []
+            for r in rows:
+                size = r["size"]
+                context, word = (parent.names(r[k], r[f"rare_{k}s"], size) for k in ("context", "word"))
+                found.append((context, word, unpack(r["number"], size).astype(np.int64), np.full(size, r["first"] or 0)))
+            yield [r["texts"] for r in rows if r["texts"]], [np.concatenate(column) for column in zip(*found, strict=True)]
+
+
+def fill_parent(texts: DataFrame, shared, groups: int) -> DataFrame:
+    """``word`` and ``tables``: how many tables serve it in all restaurants of the training texts."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, limit=SLICE):
+            yield deal(part, shared.value, groups)
+
+    def open_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent = shared.value
+        for _, (context, word, times, _) in groups_of(batches, parent):
+            seated = Restaurants(context, word, times, parent)
+            words, at = np.unique(seated.words, return_inverse=True)
+            head = np.flatnonzero(words < len(parent.words))
+            words[head] = parent.words[words[head].astype(np.int64)]
+            tables = np.bincount(at, seated.tables).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "tables": tables})
 
-    return texts.mapInArrow(count, "word bigint, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
+    sent = texts.where("training").select("text", "training").mapInArrow(send, GROUPED)
+    opened = sent.repartition("node").sortWithinPartitions("node").mapInArrow(open_tables, "word bigint, tables bigint")
+    return opened.groupBy("word").agg(F.sum("tables").alias("tables"))
 
 
-def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", group: int = GROUP) -> DataFrame:
     """Score all texts by a model of those for which ``training`` is true.
 
     Columns: ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -109,87 +256,87 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     texts = docs.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.coalesce(training, F.lit(False)).alias("training")
     )
-    counts = stored(count_words(texts.where("training").select("text")), "word-counts")
-    n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("c"), "word").limit(HEAD_WORDS).collect()
-    head = HashTable(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-    head_counts = np.array([r["c"] for r in top], np.int64)
-    # A word opens one table in the parent almost surely, its share of the uniform base being tiny.
-    unknown = (STRENGTH + DISCOUNT * v) / (STRENGTH + n) / (v + 1)
-    single = lambda c: np.maximum(c - DISCOUNT, 0) / (STRENGTH + n) + unknown
-    dishes = np.append(single(head_counts), 0)
-    dishes[-1] = max(1 - dishes.sum(), unknown)
-    shared = spark.sparkContext.broadcast((head, head_counts, dishes))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with the sums over frequent words, and one for each other word and context."""
-        head, head_counts, _ = shared.value
-        number = TaskContext.get().partitionId() << 40
-        for part in text_slices(batches, limit=SLICE):
-            rows = part.num_rows
-            words, row = tokens(part.column("text"))
-            at, which = head.find(words)
-            dish = np.full(len(words), len(head_counts))
-            dish[at] = which
-            c = head_counts[which]
-            rare = np.flatnonzero(dish == len(head_counts))
-            # What follows a rare word; the end of a text is followed by nothing.
-            after = rare[words[rare] != END] + 1
-            learned = part.column("training").to_numpy(zero_copy_only=False)
-            sums = lambda values: np.append(np.bincount(row[at], values, rows), np.zeros(len(rare) + len(after)))
-            blank = np.zeros(rows, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([part.column("key"), pa.nulls(len(rare) + len(after), part.column("key").type)]),
-                    pa.array(number + np.concatenate([np.arange(rows), row[rare], row[after]])),
-                    pa.array(np.repeat(np.array([0, 1, 2], np.int8), [rows, len(rare), len(after)])),
-                    pa.array(np.concatenate([blank, words[rare].view(np.int64), words[after - 1].view(np.int64)])),
-                    pa.array(np.concatenate([np.bincount(row, minlength=rows), 0 * rare, dish[after]]).astype(np.int32)),
-                    pa.array(np.concatenate([blank > 0, rare < 0, learned[row[after]]])),
-                    pa.array(sums(np.ones(len(at))).astype(np.int32)),
-                    pa.array(sums(np.log10((c + 1) / (n + v + 1)))),
-                    pa.array(sums(np.log10(single(c)))),
-                ],
-                names=["key", "row", "kind", "node", "n", "training", "n_known", "base_score", "score"],
-            )
-            number += rows
-
-    kind = texts.schema["key"].dataType.simpleString()
-    schema = (
-        f"key {kind}, row bigint, kind tinyint, node bigint, n int, training boolean, "
-        "n_known int, base_score double, score double"
+    counts = stored(count_words(texts), "word-counts")
+    nothing = F.lit(0)
+    n, v, size = counts.agg(F.coalesce(F.sum("c"), nothing), F.count_if(F.col("c") > 0), F.coalesce(F.sum("times"), nothing)).first()
+    groups = size // group + 1
+
+    def share(words: DataFrame, customers: str) -> tuple[Broadcast, Column]:
+        """The parent with one table for each word, its share of the uniform base being tiny."""
+        total = words.agg(F.coalesce(F.sum(customers), nothing)).first()[0]
+        unknown = (STRENGTH + DISCOUNT * v) / (STRENGTH + total) / (v + 1)
+        top = words.orderBy(F.desc("times"), "word").limit(HEAD_WORDS).select("word", "c", "times", customers).toArrow()
+        hashes, c, times, seated = (column.to_numpy() for column in top.columns)
+        chances = np.maximum(seated - DISCOUNT, 0) / (STRENGTH + total) + unknown
+        rarer = max(1 - chances.sum(), 0) / max(v - np.count_nonzero(c), 1)
+        parent = Parent(hashes.view(np.uint64), c, times, np.append(chances, max(rarer, unknown)), group)
+        return spark.sparkContext.broadcast(parent), F.greatest(F.col(customers) - DISCOUNT, F.lit(0.0)) / (STRENGTH + total) + unknown
+
+    opened = fill_parent(texts, share(counts, "c")[0], groups)
+    words = stored(counts.join(opened, "word", "left").withColumn("tables", F.coalesce("tables", nothing)), "word-tables")
+    shared, chance = share(words, "tables")
+    out = StructType(
+        [
+            StructField("row", LongType()), texts.schema["key"], StructField("n_tokens", LongType()), StructField("n_known", LongType()),
+            *(StructField(name, DoubleType()) for name in ("base_score", "score")),
+            StructField("word", LongType()), *(StructField(name, DoubleType()) for name in ("own", "left")),
+        ]
     )
-    looked_up = stored(texts.mapInArrow(look_up, schema), "scored-words")
+    fields = to_arrow_schema(out)
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in whole_nodes(batches, least_rows=1 << 16):
-            context, row, dish = (part.column(name).to_numpy() for name in ("node", "row", "n"))
-            gains = context_gains(context, dish, part.column("training").to_numpy(), shared.value[2])
-            rows, at = np.unique(row, return_inverse=True)
-            yield pa.RecordBatch.from_pydict({"row": rows, "gain": np.bincount(at, gains)})
-
-    contexts = looked_up.where("kind = 2").select("node", "row", "n", "training")
-    gains = contexts.repartition("node").sortWithinPartitions("node").mapInArrow(follow, "row bigint, gain double")
-    c = F.coalesce("c", F.lit(0))
-    chance = F.greatest(c - DISCOUNT, F.lit(0.0)) / (STRENGTH + n) + unknown
-    nothing = F.lit(0.0)
-    rare = looked_up.where("kind = 1").select("row", "node").join(counts.withColumnRenamed("word", "node"), "node", "left")
-    more = rare.select(
-        "row", (c > 0).cast("int").alias("known"), F.log10((c + 1) / F.lit(float(n + v + 1))).alias("base"), F.log10(chance).alias("gain")
-    ).unionByName(gains.select("row", F.lit(0).alias("known"), nothing.alias("base"), "gain"))
-    more = more.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("known", "base", "gain")))
-    return (
-        looked_up.where("kind = 0")
-        .join(more, "row", "left")
-        .select(
-            F.col("key").alias(key),
-            F.col("n").cast("long").alias("n_tokens"),
-            (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-            F.lit(n).cast("long").alias("train_tokens"),
-            (F.col("base_score") + F.coalesce("base", nothing)).alias("base_score"),
-            (F.col("score") + F.coalesce("gain", nothing)).alias("score"),
+    def rows_of(**columns) -> pa.RecordBatch:
+        size = len(columns["row"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in fields], schema=fields
         )
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent, first = shared.value, TaskContext.get().partitionId() << 40
+        base = np.log10((parent.counts + 1) / (n + v + 1))
+        for part in text_slices(batches, limit=SLICE):
+
+            def sums(ranks: np.ndarray, row: np.ndarray) -> bytes:
+                """A row for each text, with the sums over its frequent words."""
+                head = np.flatnonzero(ranks < len(parent.words))
+                add = lambda values: np.bincount(row[head], values[ranks[head]], part.num_rows)
+                size = np.bincount(row, minlength=part.num_rows)
+                numbers = first + np.arange(part.num_rows)
+                known = add(parent.counts > 0).astype(np.int64)
+                own = rows_of(
+                    row=numbers, key=part.column("key"), n_tokens=size, n_known=known, base_score=add(base),
+                    word=mix(numbers.view(np.uint64)).view(np.int64),
+                )
+                return own.serialize().to_pybytes()
+
+            yield deal(part, parent, groups, first, sums)
+            first += part.num_rows
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows to add up by text; those of rarer words still lack the parent's share."""
+        parent = shared.value
+        for along, (context, word, number, first) in groups_of(batches, parent):
+            yield from (pa.ipc.read_record_batch(own, fields) for own in along)
+            seated = Restaurants(context, word, number & 1, parent)
+            own, left, row = seated.own[seated.cell], seated.left[seated.cell], first + (number >> 1)
+            head = word < len(parent.words)
+            gains = np.log10(own[head] + left[head] * parent.chances[word[head].astype(np.int64)])
+            rows, at = np.unique(row[head], return_inverse=True)
+            yield rows_of(row=rows, score=np.bincount(at, gains, len(rows)), word=mix(rows.view(np.uint64)).view(np.int64))
+            yield rows_of(row=row[~head], word=word[~head].view(np.int64), own=own[~head], left=left[~head])
+
+    followed = texts.mapInArrow(send, GROUPED).repartition("node").sortWithinPartitions("node").mapInArrow(follow, out)
+    # Rows that are not of a rarer word carry a hash of their own, which spreads them and meets no word.
+    c = F.coalesce("c", nothing)
+    rare = lambda value, other: F.when(F.col("own").isNotNull(), value).otherwise(F.col(other))
+    met = followed.join(words.withColumn("chance", chance).select("word", "c", "chance"), "word", "left").select(
+        "row", "key", "n_tokens", rare((c > 0).cast("long"), "n_known").alias("n_known"),
+        rare(F.log10((c + 1) / F.lit(float(n + v + 1))), "base_score").alias("base_score"),
+        rare(F.log10(F.col("own") + F.col("left") * F.col("chance")), "score").alias("score"),
     )
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
+    whole = met.groupBy("row").agg(F.max("key").alias(key), *sums)
+    numbers = {"train_tokens": F.lit(n).cast("long"), "base_score": F.coalesce("base_score", F.lit(0.0)), "score": F.coalesce("score", F.lit(0.0))}
+    return whole.withColumns(numbers).select(key, "n_tokens", "n_known", *numbers)
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
