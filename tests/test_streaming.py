@@ -8,6 +8,7 @@ from changelake.lake import read_table
 from changelake.plans.gold import daily_gmv
 from changelake.plans.silver import silver_from_logs
 from changelake.plans.upkeep import Lake
+from changelake.sources import csv_logs
 from changelake.sources.csv_logs import write_csv_log
 from changelake.streaming.quarantine import quarantine_stream
 from changelake.streaming.refresh import read_parquet_log, refresh_lake
@@ -81,3 +82,11 @@ def test_arrival_volume_counts_every_row(spark, logs, tmp_path):
     out = arrival_volume(spark, paths, f"{lake}/v", f"{lake}/_cp")
     totals = {r["log"]: r["n"] for r in out.groupBy("log").agg(F.sum("row_count").alias("n")).collect()}
     assert totals == {n: df.count() for n, df in logs.items()}
+
+
+def test_large_csv_logs_are_cut_into_files(spark, logs, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_logs, "ROWS_PER_FILE", 100)
+    path, rows = tmp_path / "purchase", logs["purchase"].limit(450).coalesce(1)
+    write_csv_log(rows, str(path))
+    assert len(list(path.glob("part-*.csv"))) == 5
+    assert normalise(spark_rows(csv_logs.read_csv_log(spark, str(path), schemas.PURCHASE))) == normalise(spark_rows(rows))
