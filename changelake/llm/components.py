@@ -30,6 +30,17 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[far], ids[label[far]]
 
 
+def connecting(hit: np.ndarray, ids: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect the same ids as all true cells of ``hit`` (``ids`` by ``others``) do."""
+    some, which = np.nonzero(hit)
+    first = np.flatnonzero(np.append(True, some[1:] != some[:-1])) if len(some) else some
+    chain = np.unique(np.stack([which[:-1], which[1:]], 1)[some[1:] == some[:-1]], axis=0) if len(some) else np.zeros((0, 2), int)
+    return stars(
+        np.concatenate([ids[some[first]], others[chain[:, 0]]]),
+        np.concatenate([others[which[first]], others[chain[:, 1]]]),
+    )
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held_a, held_b = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
@@ -117,13 +128,7 @@ def links_within(
             if itself:
                 np.fill_diagonal(hit, False)
             counts = hit @ home_weights
-            some, which = np.nonzero(hit)
-            first = np.flatnonzero(np.append(True, some[1:] != some[:-1])) if len(some) else some
-            chain = np.unique(np.stack([which[:-1], which[1:]], 1)[some[1:] == some[:-1]], axis=0) if len(some) else np.zeros((0, 2), int)
-            a, b = stars(
-                np.concatenate([ids[some[first]], home_ids[chain[:, 0]]]),
-                np.concatenate([home_ids[which[first]], home_ids[chain[:, 1]]]),
-            )
+            a, b = connecting(hit, ids, home_ids)
             back = np.zeros(0, np.int64) if itself else weights @ hit
             all_ids = np.concatenate([ids, home_ids[: len(back)], a])
             other = np.concatenate([ids, home_ids[: len(back)], b])

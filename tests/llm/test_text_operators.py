@@ -13,12 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm.chat_format import chat_digests, format_chats, read_chats
-from changelake.llm import components
+from changelake.llm import components, embedding_dedup
 from changelake.llm.components import connected_components
 from changelake.llm.decontaminate import mark_contamination
 from changelake.llm.embedding_dedup import link_embeddings
 from changelake.llm.language_model import score_texts
 from changelake.llm.near_duplicates import link_near_duplicates
+from changelake.llm.repeats import stored
 from changelake.llm.substring_dedup import drop_repeated_passages
 from changelake.llm.suffix_dedup import blind_trie_order, drop_repeated_bytes
 from changelake.llm.tokenize import RANK_FILE, Codec, decode_tokens, encode_texts, token_digests
@@ -129,6 +130,20 @@ def test_embeddings_match_brute_force(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k, _ in odd)
 
 
+def test_vectors_are_stored_once_however_many_blocks_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 40)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 8)
+    kept = []
+    monkeypatch.setattr(embedding_dedup, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    vectors = np.random.default_rng(5).normal(size=(120, 6)).astype(np.float32)
+    vectors[60:90] = vectors[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r["vec_id"]: r["n_links"] for r in link_embeddings(rows).collect()}
+    unit = embedding_dedup.unit_rows(vectors.astype(np.float64))
+    assert [found[i] for i in range(120)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    assert kept[0].count() > 10 and kept[0].selectExpr("sum(length(vectors))").first()[0] == vectors.nbytes
+
+
 @pytest.mark.parametrize("n", [1, 9, 64])
 def test_every_pair_of_a_cell_meets_once(spark, monkeypatch, n):
     monkeypatch.setattr(components, "VISITORS", 6)
