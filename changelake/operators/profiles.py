@@ -63,11 +63,12 @@ def log_freshness(df: DataFrame, log: str, ts: str = "transaction_datetime") ->
 def orphan_keys(side: DataFrame, keys: list[str], parent: DataFrame, parent_keys: list[str], log: str) -> DataFrame:
     """Keys of ``side`` with no row in ``parent`` (NULL never matches), with their row counts.
 
-    Both sides are reduced to distinct keys before the anti-join.
+    Rows of both sides meet in one aggregation, so no task holds keys for it and for a join as well.
     """
-    counts = side.groupBy(*keys).agg(F.count(F.lit(1)).alias("log_rows"))
-    present = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_keys, keys)]).distinct()
-    orphans = counts.join(present, on=keys, how="left_anti")
+    present = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_keys, keys)], F.lit(None).alias("__side")).dropna(subset=keys)
+    both = side.select(*keys, F.lit(1).alias("__side")).unionByName(present)
+    counts = both.groupBy(*keys).agg(F.count("__side").alias("log_rows"), F.count("*").alias("__rows"))
+    orphans = counts.where("log_rows = __rows")
     return orphans.select(
         F.lit(log).alias("log"),
         F.col(keys[0]).alias("record_id"),

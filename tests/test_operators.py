@@ -10,6 +10,7 @@ from changelake import schemas
 from changelake.jobs import sketches
 from changelake.lake import read_table
 from changelake.functions.money import exact_sum
+from changelake.operators import profiles
 from changelake.operators.faults import scenario_of
 from changelake.operators.joins import enrich, lookup_range
 from changelake.operators.sketches import approx_distinct
@@ -117,3 +118,11 @@ def test_sketches_within_tolerance(spark, small_root):
             target = -(-int(qv * len(group) * 1000) // 1000)
             ranks = [i + 1 for i, v in enumerate(group) if v == row[p_name]]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(group))
+
+
+def test_orphan_keys_are_found_without_a_join(spark):
+    side = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (None, 1), (3, None)], "k long, part long")
+    parent = spark.createDataFrame([(2, 1), (2, 1), (None, 1), (3, None), (4, 1)], "k long, part long")
+    found = profiles.orphan_keys(side, ["k", "part"], parent, ["k", "part"], "side")
+    assert {tuple(r)[1:] for r in found.collect()} == {(1, 1, 2), (None, 1, 1), (3, None, 1)}
+    assert "Join" not in found._jdf.queryExecution().toString()
