@@ -15,6 +15,7 @@ from changelake.plans.gold import daily_gmv
 from changelake.plans.pipeline import rebuild_dates
 from changelake.plans.silver import silver_from_logs
 from changelake.plans.upkeep import Lake
+from changelake.session import reliable_checkpoint
 from changelake.sources.versions import VersionedTable
 from changelake.testing import normalise, spark_rows
 
@@ -113,3 +114,8 @@ def test_backfill_leaves_other_dates(spark, small_root, gold):
     gold.publish(rows(spark, (D(2020, 1, 1), "a", 1.0)))
     assert late_backfill_run(spark, small_root, gold=gold).count() > 0
     assert (D(2020, 1, 1), 1.0) in read(gold)
+
+
+def test_lineage_is_cut_by_a_parquet_table(spark):
+    rows = reliable_checkpoint(spark.range(5))
+    assert rows.count() == 5 and rows.inputFiles() and all(f.endswith(".parquet") for f in rows.inputFiles())
