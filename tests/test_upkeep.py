@@ -48,6 +48,23 @@ def test_emptied_dates_have_no_partition(spark, gold):
     assert read(gold) == [(D(2026, 3, 1), 10.0), (D(2026, 3, 3), 3.0)]
 
 
+def test_rows_of_few_partitions_are_written_where_they_are(spark, gold):
+    table = VersionedTable(spark, f"{gold.name}_own", f"{gold.root}_own", gold.schema, gold.by, gathered=False)
+    given = [(D(2026, 3, d), s, 1.0) for s in "abcd" for d in (1, 2)]
+    table.publish(spark.createDataFrame(spark.sparkContext.parallelize(given, 4), schemas.DAILY_GMV))
+    assert len(table.read().inputFiles()) == 8 and read(table) == sorted((d, v) for d, _, v in given)
+
+
+def test_unreadable_rows_of_one_log_change_no_table(spark, tmp_path):
+    lake = Lake(spark, f"lake_{tmp_path.name}", str(tmp_path))
+    bought = spark.createDataFrame([(1, 202601)], "purchase_id long, purchase_partition long")
+    full = lambda df, schema: df.select(*(df[f.name] if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    broken = bought.withColumn("subsidiary", F.raise_error(F.lit("broken on purpose")).cast("string"))
+    with pytest.raises(PySparkException):
+        lake.absorb({"purchase": full(bought, schemas.PURCHASE), "purchase_extra_info": full(broken, schemas.PURCHASE_EXTRA_INFO)})
+    assert lake.latest["purchase"].current() is None and lake.silver.current() is None
+
+
 def test_versions_switch_whole(spark, gold):
     gold.publish(rows(spark, (D(2026, 1, 1), "a", 1.0)))
     reader = spark.table(gold.name)
