@@ -51,7 +51,7 @@ class StoredLogs:
     """The three logs as versioned tables by month of arrival, with a quarantine beside each."""
 
     def __init__(self, spark: SparkSession, name: str, root: str):
-        table = lambda part, schema: VersionedTable(spark, f"{name}_{part}", f"{root}/{part}", schema, ARRIVAL_MONTH)
+        table = lambda part, schema: VersionedTable(spark, f"{name}_{part}", f"{root}/{part}", schema, ARRIVAL_MONTH, gathered=False)
         self.logs = {log: table(f"log_{log}", schema) for log, schema in LOGS.items()}
         self.quarantine = {log: table(f"quarantined_{log}", schema) for log, schema in LOGS.items()}
 
