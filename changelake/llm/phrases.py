@@ -6,9 +6,10 @@ copies shrinks to a dictionary of distinct chunks and how often each occurs. Phr
 dictionary, times those frequencies; a phrase belongs to the chunk in which it begins before the overlap, so
 each occurrence counts once.
 
-Counting goes by length: longer phrases are only looked for where all their words, then all their pairs of
-words, are frequent enough. What is frequent travels to the tasks as a filter of fixed size that may let
-through too much, never too little; sums over all tasks decide.
+Counting goes by length: pairs are only looked for where both words are frequent enough, and phrases where all
+their pairs are. Pairs are first counted by a short hash, as most are rare and their texts need not be moved.
+What is frequent travels to the tasks as a filter of fixed size that may let through too much, never too
+little; sums over all tasks decide.
 
 Words and pieces: A-Z count as lower case; ``[.,;:!?\\x0A-\\x0D]`` ends a piece, and no phrase goes beyond
 one; words are ``[^\\x20\\x09]+``.
@@ -39,6 +40,8 @@ MOST_PHRASES = 2000
 REPLACING_SHARE = 100
 TRIGGER_PERIOD = 24
 PARTS = 64
+# Pairs that share the first bits of their hash count as one until their texts are counted.
+PAIR_BITS = 40
 
 _PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 _WORD_BYTES = word_table(b" \t" + _PIECE_ENDS)
@@ -119,6 +122,15 @@ class ChunkWords:
         found[:n] = filter_.holds(phrase_keys(self.lang_key[:n], [self.word_key[i : n + i] for i in range(size)]))
         return found & (self.left >= size)
 
+    def count_pairs(self, wanted: np.ndarray) -> pa.RecordBatch:
+        """Short hashes of the pairs that begin at ``wanted`` words, and how often they occur."""
+        at = np.flatnonzero(wanted & self.own & (self.left >= 2))
+        keys = phrase_keys(self.lang_key[at], [self.word_key[at], self.word_key[at + 1]])
+        short, code = np.unique(keys >> np.uint64(64 - PAIR_BITS), return_inverse=True)
+        times = np.zeros(len(short), np.int64)
+        np.add.at(times, code, self.times[at])
+        return pa.RecordBatch.from_arrays([pa.array(short.view(np.int64)), pa.array(times)], names=["key", "f"])
+
     def count(self, size: int, wanted: np.ndarray) -> pa.RecordBatch:
         """Distinct phrases of ``size`` words that begin at ``wanted`` words, and how often they occur."""
         at = np.flatnonzero(wanted & self.own & (self.left >= size))
@@ -136,43 +148,52 @@ class ChunkWords:
         )
 
 
-def count_phrases(dictionary: DataFrame, sizes: list[int], frequent: DataFrame | None, least: int) -> DataFrame:
-    """Phrases of the given sizes that occur at least ``least`` times: ``lang``, ``phrase``, ``size`` and ``f``.
+def in_a_row(fit: np.ndarray, n: int) -> np.ndarray:
+    """For each word, whether it and the next ``n - 1`` are marked."""
+    found = fit.copy()
+    for i in range(1, n):
+        found[: len(fit) - i] &= fit[i:]
+    return found
 
-    ``frequent`` holds the phrases, all of one size below, that longer ones must consist of.
-    """
-    shared, part_size = None, 0
-    if frequent is not None:
-        part_size = min(sizes) - 1
 
-        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                words = [text_keys(w) for w in _columns(batch.column("phrase"), part_size)]
-                key = phrase_keys(text_keys(batch.column("lang")), words)
-                yield pa.RecordBatch.from_pydict({"key": key.view(np.int64)})
+def frequent_pairs(dictionary: DataFrame, single: DataFrame, least: int) -> KeyFilter:
+    """A filter of all pairs of words that occur at least ``least`` times; ``single`` holds the words that do."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = phrase_keys(text_keys(batch.column("lang")), [text_keys(batch.column("phrase"))])
+            yield pa.RecordBatch.from_pydict({"key": key.view(np.int64)})
 
-        filter_ = KeyFilter.of(frequent.select("lang", "phrase").mapInArrow(keys, "key bigint"), "key")
-        shared = dictionary.sparkSession.sparkContext.broadcast(filter_)
+    words_filter = KeyFilter.of(single.select("lang", "phrase").mapInArrow(keys, "key bigint"), "key")
+    shared = dictionary.sparkSession.sparkContext.broadcast(words_filter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "chunk", limit=1 << 23):
             words = ChunkWords(batch)
-            fit = np.ones(len(words.id), bool) if shared is None else words.frequent(shared.value, part_size)
+            yield words.count_pairs(in_a_row(words.frequent(shared.value, 1), 2))
+
+    found = dictionary.mapInArrow(count, "key bigint, f bigint").groupBy("key").agg(F.sum("f").alias("f"))
+    return KeyFilter.of(found.where(F.col("f") >= least).select(F.shiftleft("key", 64 - PAIR_BITS).alias("key")), "key")
+
+
+def count_phrases(dictionary: DataFrame, sizes: list[int], least: int, pairs: KeyFilter | None = None) -> DataFrame:
+    """Phrases of the given sizes that occur at least ``least`` times: ``lang``, ``phrase``, ``size`` and ``f``.
+
+    With ``pairs``, only phrases that consist of such pairs are counted.
+    """
+    shared = pairs and dictionary.sparkSession.sparkContext.broadcast(pairs)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "chunk", limit=1 << 23):
+            words = ChunkWords(batch)
+            fit = words.frequent(shared.value, 2) if shared else np.ones(len(words.id), bool)
             for size in sizes:
-                wanted = fit.copy()
-                for i in range(1, size - part_size + 1 if shared is not None else 1):
-                    wanted[: len(fit) - i] &= fit[i:]
-                yield words.count(size, wanted)
+                yield words.count(size, in_a_row(fit, size - 1))
 
     found = dictionary.mapInArrow(count, "lang string, phrase string, size int, f bigint")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
-def _columns(phrases: pa.Array, size: int) -> list[pa.Array]:
-    words = pc.split_pattern(phrases, " ").flatten()
-    return [words.take(pa.array(np.arange(i, len(words), size))) for i in range(size)]
-
-
 def mine_phrases(
     docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST_COUNT, most: int = MOST_PHRASES
 ) -> DataFrame:
@@ -185,10 +206,9 @@ def mine_phrases(
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
     dictionary = stored(chunk_dictionary(texts), "phrase-chunks")
     words = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
-    single = stored(count_phrases(dictionary, [1], None, least), "frequent-words")
-    pairs = stored(count_phrases(dictionary, [2], single, least), "frequent-pairs")
-    longer = stored(count_phrases(dictionary, [*range(3, MOST_WORDS + 1)], pairs, least), "frequent-phrases")
-    candidates = pairs.unionByName(longer)
+    single = stored(count_phrases(dictionary, [1], least), "frequent-words")
+    pairs = frequent_pairs(dictionary, single, least)
+    candidates = stored(count_phrases(dictionary, [*range(2, MOST_WORDS + 1)], least, pairs), "frequent-phrases")
     counts = single.unionByName(candidates).select("lang", "phrase", "f")
     cuts = _scored_cuts(candidates, counts, words)
     kept = cuts.join(_replaced(candidates), ["lang", "phrase"], "left_anti")

@@ -5,10 +5,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from changelake.llm.key_filter import KeyFilter
-from changelake.llm.phrases import mine_phrases
+from changelake.llm.phrases import chunk_dictionary, count_phrases, frequent_pairs, mine_phrases, phrase_keys
+from changelake.llm.text_arrays import text_keys
 
 
 def plain_phrases(rows, least, most):
@@ -57,6 +59,15 @@ def test_phrases_match_plain_count(spark):
     assert mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_pairs_are_told_apart_before_their_texts_are_counted(spark):
+    """Both words of a pair are frequent, but only one of the pairs is."""
+    texts = spark.createDataFrame([("x", "a b")] * 5 + [("x", "b a")] * 2, "lang string, text string")
+    dictionary = chunk_dictionary(texts)
+    pairs = frequent_pairs(dictionary, count_phrases(dictionary, [1], 5), 5)
+    key = lambda *words: phrase_keys(text_keys(pa.array(["x"])), [text_keys(pa.array([w])) for w in words])
+    assert pairs.holds(key("a", "b")).all() and not pairs.holds(key("b", "a")).any()
+
+
 def test_filter_holds_every_key(spark):
     keys = np.random.default_rng(1).integers(-(1 << 63), (1 << 63) - 1, 5000)
     rows = spark.createDataFrame([(int(k),) for k in keys[:2500]] + [(None,)], "key long")
