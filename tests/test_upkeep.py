@@ -65,6 +65,16 @@ def test_unreadable_rows_of_one_log_change_no_table(spark, tmp_path):
     assert lake.latest["purchase"].current() is None and lake.silver.current() is None
 
 
+def test_purchases_are_stored_once(spark, small_root, tmp_path):
+    lake, logs = Lake(spark, f"once_{tmp_path.name}", str(tmp_path)), read_logs(spark, small_root)
+    early = F.coalesce(F.col("purchase_id") % 2 == 0, F.lit(False))
+    lake.absorb({"purchase": logs["purchase"].where(early), "purchase_extra_info": logs["purchase_extra_info"]})
+    lake.absorb({"product_item": logs["product_item"]})
+    lake.absorb({"purchase": logs["purchase"].where(~early)})
+    assert normalise(spark_rows(spark.table(lake.silver.name))) == normalise(spark_rows(silver_from_logs(logs)))
+    assert {p.name for p in tmp_path.iterdir()} == {"silver", "latest_product_item", "latest_purchase_extra_info"}
+
+
 def test_versions_switch_whole(spark, gold):
     gold.publish(rows(spark, (D(2026, 1, 1), "a", 1.0)))
     reader = spark.table(gold.name)
