@@ -65,13 +65,16 @@ def test_unreadable_rows_of_one_log_change_no_table(spark, tmp_path):
     assert lake.latest["purchase"].current() is None and lake.silver.current() is None
 
 
-def test_purchases_are_stored_once(spark, small_root, tmp_path):
-    lake, logs = Lake(spark, f"once_{tmp_path.name}", str(tmp_path)), read_logs(spark, small_root)
-    early = F.coalesce(F.col("purchase_id") % 2 == 0, F.lit(False))
+def test_purchases_are_stored_once(spark, tmp_path):
+    keys = [{"purchase_id": i, "purchase_partition": 202601 + i % 2, "prod_item_id": i % 3, "prod_item_partition": 202601} for i in range(6)]
+    versions = [k | {"transaction_datetime": dt.datetime(2026, 1, day), "product_id": day, "subsidiary": f"s{day}"} for k in keys for day in (1, 2)]
+    logs = {n: spark.createDataFrame([{f: v.get(f) for f in schema.names} for v in versions], schema) for n, schema in schemas.LOGS.items()}
+    lake, early = Lake(spark, f"once_{tmp_path.name}", str(tmp_path)), F.col("purchase_id") < 3
     lake.absorb({"purchase": logs["purchase"].where(early), "purchase_extra_info": logs["purchase_extra_info"]})
     lake.absorb({"product_item": logs["product_item"]})
     lake.absorb({"purchase": logs["purchase"].where(~early)})
-    assert normalise(spark_rows(spark.table(lake.silver.name))) == normalise(spark_rows(silver_from_logs(logs)))
+    silver = spark_rows(spark.table(lake.silver.name))
+    assert len(silver) == 6 and normalise(silver) == normalise(spark_rows(silver_from_logs(logs)))
     assert {p.name for p in tmp_path.iterdir()} == {"silver", "latest_product_item", "latest_purchase_extra_info"}
 
 
