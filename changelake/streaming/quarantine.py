@@ -35,12 +35,10 @@ def quarantine_stream(
     rules = landing_rules()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        annotated = annotate(batch, rules).persist()
-        try:
-            _write_batch(annotated.where(F.size("failed_rules") == 0).drop("failed_rules"), valid_path, batch_id)
-            _write_batch(annotated.where(F.size("failed_rules") > 0), quarantine_path, batch_id)
-        finally:
-            annotated.unpersist()
+        # Both sinks read the landed files: a scan costs less than keeping all rows of a batch unpacked.
+        annotated = annotate(batch, rules)
+        _write_batch(annotated.where(F.size("failed_rules") == 0).drop("failed_rules"), valid_path, batch_id)
+        _write_batch(annotated.where(F.size("failed_rules") > 0), quarantine_path, batch_id)
 
     stream = log_stream(spark, landing, "purchase", max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(on_batch), checkpoint)

@@ -10,6 +10,7 @@ from changelake.plans.silver import silver_from_logs
 from changelake.plans.upkeep import Lake
 from changelake.sources import csv_logs
 from changelake.sources.csv_logs import write_csv_log
+from changelake.streaming import quarantine
 from changelake.streaming.quarantine import quarantine_stream
 from changelake.streaming.refresh import read_parquet_log, refresh_lake
 from changelake.streaming.volume import arrival_volume
@@ -76,6 +77,20 @@ def test_quarantine_stream_splits_rows(spark, logs, tmp_path):
     assert q.where(F.size("failed_rules") == 0).count() == 0
 
 
+def test_quarantine_keeps_no_batch_in_memory(spark, logs, tmp_path, monkeypatch):
+    landing, lake, plans = str(tmp_path / "landing"), str(tmp_path / "lake"), []
+    write = quarantine._write_batch
+
+    def spy(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(quarantine, "_write_batch", spy)
+    paths = _land({"purchase": logs["purchase"]}, landing, 2, [0, 1])
+    quarantine_stream(spark, paths["purchase"], f"{lake}/valid", f"{lake}/q", f"{lake}/_cp")
+    assert len(plans) == 2 and not any("InMemory" in plan for plan in plans)
+
+
 def test_arrival_volume_counts_every_row(spark, logs, tmp_path):
     landing, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
     paths = _land(logs, landing, 2, [0, 1])
